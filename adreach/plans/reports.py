@@ -90,3 +90,18 @@ def campaign_flight_check(spark, source_dir):
 
 def data_quality_report(spark, source_dir):
     return quality.data_quality_report(ad_tables(spark, source_dir))
+
+
+def conversion_propensity(spark, source_dir, folds: int = 5):
+    from adreach.operators import propensity
+
+    t = ad_tables(spark, source_dir)
+    return propensity.conversion_propensity(t.exposures, t.viewers, t.conversions, folds)
+
+
+def markov_chain_attribution(spark, source_dir):
+    from adreach.operators import markov
+
+    t = ad_tables(spark, source_dir)
+    touches = attr.touch_candidates(t.exposures, t.ads, t.campaigns)
+    return markov.markov_attribution(touches, attr.unique_conversions(t.conversions))
