@@ -240,3 +240,21 @@ def kpis_by_format(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("impressions"),
         F.countDistinct("viewer_id").alias("viewers"),
     )
+
+
+def frequency_cap_report(raw: DataFrame, cap: int = 3) -> DataFrame:
+    """Per campaign and day: viewers over a frequency cap and the impressions beyond it.
+
+    Counts are per (campaign, day, viewer) first, with map-side combining, so
+    an automated client with millions of impressions is one row per task.
+    """
+    dated = raw.where(F.col("exposure_timestamp").isNotNull())
+    per_viewer = dated.groupBy("campaign_id", F.to_date("exposure_timestamp").alias("day"), "viewer_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return per_viewer.groupBy("campaign_id", "day").agg(
+        F.count(F.lit(1)).alias("viewers"),
+        F.sum("n").alias("impressions"),
+        F.count(F.when(F.col("n") > cap, 1)).alias("capped_viewers"),
+        F.sum(F.greatest(F.col("n") - F.lit(cap), F.lit(0))).alias("excess_impressions"),
+    )

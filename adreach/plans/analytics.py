@@ -116,3 +116,7 @@ def kpis_by_device(spark, source_dir):
 
 def kpis_by_format(spark, source_dir):
     return kpis.kpis_by_format(raw(spark, source_dir, "viewer_id", "ad_format", "ad_duration"))
+
+
+def frequency_cap_report(spark, source_dir, cap: int = 3):
+    return kpis.frequency_cap_report(raw(spark, source_dir, "viewer_id", "exposure_timestamp"), cap)
