@@ -213,18 +213,17 @@ def recipient_entitlements_job(spark, source_dir):
 
 
 def publish_shares_job(spark, source_dir):
-    warehouse.build_ad_schema(spark, source_dir)
+    warehouse.ensure_ad_schema(spark, source_dir)
     return publish_all(spark, source_dir)
 
 
 def share_table_job(spark, source_dir):
-    warehouse.load_ad_tables(spark, source_dir)
+    warehouse.ensure_base_tables(spark, source_dir)
     return open_dataset(spark, source_dir, "kpi_open", "viewers")
 
 
 def _raw_ready(spark, source_dir):
-    warehouse.build_campaign_raw(spark, source_dir)
-    warehouse.partition_campaign_raw(spark)
+    warehouse.ensure_campaign_raw_partitioned(spark, source_dir)
 
 
 def share_alias_job(spark, source_dir, share: str = "agency_share", name: str = "RAW_CAMP032_ALL"):
@@ -239,8 +238,7 @@ def share_campaign_slice_job(spark, source_dir, share: str = "agency_share", nam
 
 
 def share_kpi_slice_job(spark, source_dir):
-    warehouse.build_campaign_kpis(spark, source_dir)
-    warehouse.partition_campaign_kpis(spark)
+    warehouse.ensure_campaign_kpis_partitioned(spark, source_dir)
     return open_dataset(spark, source_dir, "kpi_partner", "campaign_kpis_camp001")
 
 
@@ -251,7 +249,7 @@ def share_campaign_year_slice_job(spark, source_dir):
 
 def share_schema_job(spark, source_dir, share: str = "kpi_partner"):
     """Tables a schema entry of ``share`` publishes right now, with their stored row counts."""
-    warehouse.build_ad_schema(spark, source_dir)
+    warehouse.ensure_ad_schema(spark, source_dir)
     entries = end_state(spark, source_dir).where((F.col("share") == share) & F.col("is_schema"))
     schemas = [r["source"] for r in entries.select("source").distinct().collect()]
     parts = [
@@ -288,6 +286,6 @@ def recipient_filtered_read_job(
 
 
 def recipient_export_job(spark, source_dir):
-    warehouse.build_ad_schema(spark, source_dir)
+    warehouse.ensure_ad_schema(spark, source_dir)
     return export_recipient_datasets(spark, source_dir, run_dir(spark, "recipient_export"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from adreach.operators import enrich, kpis
 from adreach.schemas import BASE_TABLES, CAMPAIGN_KPI_COLUMNS, CAMPAIGN_RAW_PARTITIONED_COLUMNS
 from adreach.sources import catalog
-from adreach.sources.files import ad_tables, read_table
+from adreach.sources.files import ad_tables, read_table, table_path
 
 DEFAULT_NAMESPACE = "ad_analytics"
 
@@ -80,6 +80,78 @@ def build_ad_schema(spark: SparkSession, source_dir: str, namespace: str = DEFAU
     partition_campaign_raw(spark, namespace)
 
 
+# Reuse of stored tables: a table built by an ``ensure_*`` function records the
+# input files it was built from (path, size, modification time). Readers call
+# ``ensure_*`` and rebuild only when an input changed or the table was
+# replaced by other means; the explicit build jobs above always rebuild.
+
+LINEAGE_PROPERTY = "adreach.lineage"
+RAW_INPUTS = ("exposures", "viewers", "ads", "campaigns")
+
+
+def source_fingerprint(spark: SparkSession, source_dir: str, names) -> str:
+    """Path, size and modification time of each input file, read through the Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
+        status = path.getFileSystem(conf).getFileStatus(path)
+        parts.append(f"{name}:{status.getLen()}:{status.getModificationTime()}")
+    return f"{source_dir}|" + ",".join(parts)
+
+
+def _fresh(spark: SparkSession, namespace: str, name: str, lineage: str) -> bool:
+    return catalog.table_property(spark, namespace, name, LINEAGE_PROPERTY) == lineage
+
+
+def ensure_base_tables(spark: SparkSession, source_dir: str, namespace: str = DEFAULT_NAMESPACE) -> None:
+    """The six base tables, loaded with schema checks unless already stored from the same files."""
+    for name in BASE_TABLES:
+        lineage = "base|" + source_fingerprint(spark, source_dir, [name])
+        if not _fresh(spark, namespace, name, lineage):
+            df = read_table(spark, source_dir, name, validate=True)
+            catalog.replace_table(df, namespace, name, properties={LINEAGE_PROPERTY: lineage})
+
+
+def ensure_campaign_raw_partitioned(spark: SparkSession, source_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """campaign_raw with exposure_year, partitioned by campaign and year, built unless already current."""
+    lineage = "campaign_raw_partitioned|" + source_fingerprint(spark, source_dir, RAW_INPUTS)
+    if not _fresh(spark, namespace, "campaign_raw", lineage):
+        t = ad_tables(spark, source_dir)
+        raw = enrich.with_exposure_year(enrich.campaign_raw(t.exposures, t.viewers, t.ads, t.campaigns))
+        catalog.replace_table(
+            raw.select(*CAMPAIGN_RAW_PARTITIONED_COLUMNS),
+            namespace,
+            "campaign_raw",
+            partition_by=("campaign_id", "exposure_year"),
+            properties={LINEAGE_PROPERTY: lineage},
+        )
+    return catalog.read_stored(spark, namespace, "campaign_raw")
+
+
+def ensure_campaign_kpis_partitioned(spark: SparkSession, source_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """campaign_kpis partitioned by campaign_id, computed from the current campaign_raw unless already current."""
+    lineage = "campaign_kpis_partitioned|" + source_fingerprint(spark, source_dir, RAW_INPUTS)
+    if not _fresh(spark, namespace, "campaign_kpis", lineage):
+        raw = ensure_campaign_raw_partitioned(spark, source_dir, namespace)
+        catalog.replace_table(
+            kpis.campaign_kpis(raw),
+            namespace,
+            "campaign_kpis",
+            partition_by=("campaign_id",),
+            properties={LINEAGE_PROPERTY: lineage},
+        )
+    return catalog.read_stored(spark, namespace, "campaign_kpis")
+
+
+def ensure_ad_schema(spark: SparkSession, source_dir: str, namespace: str = DEFAULT_NAMESPACE) -> None:
+    """The publishing schema, rebuilding only what is out of date."""
+    ensure_base_tables(spark, source_dir, namespace)
+    ensure_campaign_raw_partitioned(spark, source_dir, namespace)
+    ensure_campaign_kpis_partitioned(spark, source_dir, namespace)
+
+
 # Query entry points: (spark, source_dir) -> DataFrame.
 
 

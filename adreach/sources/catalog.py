@@ -50,6 +50,7 @@ def replace_table(
     name: str,
     partition_by: tuple[str, ...] | list[str] = (),
     fmt: str = "parquet",
+    properties: dict[str, str] | None = None,
 ) -> DataFrame:
     """Store ``df`` as ``namespace.name``, replacing any earlier version.
 
@@ -70,9 +71,11 @@ def replace_table(
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(qualified(store_ns, physical))
     columns = ", ".join(quote(c) for c in df.columns)
+    props = {LOCATION_PROPERTY: location, **(properties or {})}
+    listed = ", ".join(f"{sql_string(k)} = {sql_string(v)}" for k, v in props.items())
     spark.sql(
         f"CREATE OR REPLACE VIEW {qualified(namespace, name)} "
-        f"TBLPROPERTIES ({sql_string(LOCATION_PROPERTY)} = {sql_string(location)}) "
+        f"TBLPROPERTIES ({listed}) "
         f"AS SELECT {columns} FROM {qualified(store_ns, physical)}"
     )
     return spark.table(qualified(namespace, name))
@@ -84,6 +87,16 @@ def stored_location(spark: SparkSession, namespace: str, name: str) -> str:
     return rows[0]["value"]
 
 
+def table_property(spark: SparkSession, namespace: str, name: str, key: str) -> str | None:
+    """A property of a stored table, or None when the table or the property is absent."""
+    if name not in list_tables(spark, namespace):
+        return None
+    for row in spark.sql(f"SHOW TBLPROPERTIES {qualified(namespace, name)}").collect():
+        if row["key"] == key:
+            return row["value"]
+    return None
+
+
 def read_stored(spark: SparkSession, namespace: str, name: str) -> DataFrame:
     return spark.table(qualified(namespace, name))
 

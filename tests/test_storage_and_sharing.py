@@ -146,3 +146,24 @@ def test_load_rejects_a_drifted_file(spark, scratch_dir):
     ).parquet(os.path.join(bad, "ads.parquet"))
     with pytest.raises(SchemaMismatch):
         read_table(spark, bad, "ads", validate=True)
+
+
+def test_stored_tables_are_reused_until_an_input_changes(spark, scratch_dir):
+    import shutil
+
+    src = os.path.join(scratch_dir, "copy")
+    os.makedirs(src, exist_ok=True)
+    for t in ("campaigns", "ads", "viewers", "exposures"):
+        shutil.copy(os.path.join(data_dir("sf0.001"), f"{t}.parquet"), src)
+    ns = "reuse_check"
+    warehouse.ensure_campaign_raw_partitioned(spark, src, ns)
+    first = catalog.stored_location(spark, ns, "campaign_raw")
+    warehouse.ensure_campaign_raw_partitioned(spark, src, ns)
+    assert catalog.stored_location(spark, ns, "campaign_raw") == first
+    fewer = read_table(spark, src, "viewers").limit(100).toPandas()
+    fewer["age"] = fewer["age"].astype("Int64")
+    os.remove(os.path.join(src, "viewers.parquet"))
+    fewer.to_parquet(os.path.join(src, "viewers.parquet"), index=False)
+    rebuilt = warehouse.ensure_campaign_raw_partitioned(spark, src, ns)
+    assert catalog.stored_location(spark, ns, "campaign_raw") != first
+    assert rebuilt.join(spark.read.parquet(os.path.join(src, "viewers.parquet")), "viewer_id", "left_anti").count() == 0
