@@ -258,3 +258,63 @@ def frequency_cap_report(raw: DataFrame, cap: int = 3) -> DataFrame:
         F.count(F.when(F.col("n") > cap, 1)).alias("capped_viewers"),
         F.sum(F.greatest(F.col("n") - F.lit(cap), F.lit(0))).alias("excess_impressions"),
     )
+
+
+def campaign_kpis_by_version(raw: DataFrame, version: F.Column, versions: int) -> DataFrame:
+    """campaign_kpis of several cumulative versions in one pass over ``raw``.
+
+    ``version`` gives, per row, the first version that contains it (rows of
+    version v are in every later version too; null means in none). Rows are
+    counted per (campaign, viewer, age, first version) first, so every later
+    step works on that aggregate, expanded to the versions it belongs to --
+    at most ``versions`` copies of a small table instead of one scan of the
+    fact table per version.
+    """
+    per_viewer = (
+        raw.withColumn("_v", version)
+        .where(F.col("_v").isNotNull() & (F.col("_v") <= versions))
+        .groupBy("campaign_id", "viewer_id", "age", "_v")
+        .agg(F.count("exposure_id").alias("n"), F.max("budget").alias("budget"))
+    )
+    first_seen = per_viewer.groupBy("campaign_id", "viewer_id", "age").agg(F.min("_v").alias("_first"))
+    exposures = per_viewer.select(
+        "campaign_id",
+        F.explode(F.sequence(F.col("_v"), F.lit(versions))).alias("snapshot_version"),
+        "age",
+        F.col("n").alias("exposures"),
+        F.lit(0).cast("long").alias("viewers"),
+        "budget",
+    )
+    viewers = first_seen.select(
+        "campaign_id",
+        F.explode(F.sequence(F.col("_first"), F.lit(versions))).alias("snapshot_version"),
+        "age",
+        F.lit(0).cast("long").alias("exposures"),
+        F.lit(1).cast("long").alias("viewers"),
+        F.lit(None).cast("long").alias("budget"),
+    )
+    # A union and one aggregation, so the null-age bucket groups like any other age.
+    hist = exposures.unionByName(viewers).groupBy("campaign_id", "snapshot_version", "age").agg(
+        F.sum("exposures").alias("exposures"), F.sum("viewers").alias("viewers"), F.max("budget").alias("budget")
+    )
+    ranked = with_running_counts(hist, ["campaign_id", "snapshot_version"], "age", "exposures")
+    aged = F.when(F.col("age").isNotNull(), F.col("exposures"))
+    out = ranked.groupBy("campaign_id", "snapshot_version").agg(
+        F.sum("viewers").alias("total_viewers"),
+        F.sum("exposures").alias("total_exposures"),
+        F.max("budget").alias("total_budget"),
+        (F.sum(F.col("age") * F.col("exposures")) / F.sum(aged)).cast("double").alias("avg_age"),
+        quantile_column(0.5, "age").alias("median_age"),
+        quantile_column(0.25, "age").alias("_q25"),
+        quantile_column(0.75, "age").alias("_q75"),
+    )
+    return out.select(
+        F.col("snapshot_version").cast("int").alias("snapshot_version"),
+        "campaign_id",
+        "total_viewers",
+        "total_exposures",
+        "total_budget",
+        "avg_age",
+        "median_age",
+        F.when(F.col("_q25").isNotNull(), F.array("_q25", "_q75")).alias("age_quartiles"),
+    )

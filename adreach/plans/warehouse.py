@@ -164,13 +164,13 @@ def campaign_kpis_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def campaign_kpis_partitioned_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    build_campaign_kpis(spark, source_dir)
-    return partition_campaign_kpis(spark)
+    """campaign_kpis stored partitioned by campaign_id, built in one write unless already current."""
+    return ensure_campaign_kpis_partitioned(spark, source_dir)
 
 
 def campaign_raw_partitioned_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    build_campaign_raw(spark, source_dir)
-    return partition_campaign_raw(spark)
+    """campaign_raw with exposure_year stored partitioned by campaign and year, in one write unless already current."""
+    return ensure_campaign_raw_partitioned(spark, source_dir)
 
 
 def load_ad_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:
