@@ -3,9 +3,11 @@
 A *touch* of a conversion is a distinct impression of the same viewer_id,
 with a timestamp at or before the conversion, whose ad and campaign exist.
 
-* last touch  -- an as-of lookup: impressions and conversions of a viewer are
-  merged into one time-ordered stream (one shuffle by viewer) and each
-  conversion takes the latest impression seen so far. No pairs are formed.
+* last touch  -- an as-of lookup: impressions and conversions are merged in
+  time order per (viewer, day) and each conversion takes the latest
+  impression seen so far; conversions without a same-day touch look back
+  over one row per earlier active day. No pairs are formed, and a viewer
+  with a huge history is split by day.
 * first touch -- the viewer's earliest impression, a plain aggregate, kept
   when it is not later than the conversion.
 * linear and time decay -- by definition one row per conversion and touch, a
@@ -57,38 +59,82 @@ def _finish(df: DataFrame) -> DataFrame:
 
 
 def last_touch_rows(touches: DataFrame, conv: DataFrame) -> DataFrame:
-    """Per conversion: its latest touch (ties: smallest exposure_id), with both timestamps."""
-    t = _of_converters(touches, conv)
+    """Per conversion: its latest touch (ties: smallest exposure_id), with both timestamps.
+
+    An as-of lookup in two levels, so no task has to order all of one
+    viewer's impressions:
+
+    1. within (viewer, day), impressions and conversions are merged in time
+       order and each conversion takes the last impression seen so far;
+    2. conversions without a same-day touch take the latest touch of an
+       earlier day, from a per-viewer sequence of one row per active day.
+    """
+    t = _of_converters(touches, conv).withColumn("day", F.to_date("ts"))
+    touch = F.struct("exposure_id", "campaign_id", F.col("ts").alias("touch_ts"))
+    touch_type = t.select(touch.alias("touch")).schema["touch"].dataType
     imps = t.select(
         "viewer_id",
+        "day",
         "ts",
         F.lit(0).alias("kind"),
         "exposure_id",
-        F.struct("exposure_id", "campaign_id", F.col("ts").alias("touch_ts")).alias("touch"),
+        touch.alias("touch"),
         F.lit(None).cast("string").alias("conversion_id"),
         F.lit(None).cast("double").alias("value"),
     )
     convs = conv.select(
         "viewer_id",
+        F.to_date("timestamp").alias("day"),
         F.col("timestamp").alias("ts"),
         F.lit(1).alias("kind"),
         F.lit(None).cast("string").alias("exposure_id"),
-        F.lit(None).cast(imps.schema["touch"].dataType).alias("touch"),
+        F.lit(None).cast(touch_type).alias("touch"),
         "conversion_id",
         "value",
     )
     # At equal times impressions sort before conversions ("at or before"), and
     # equal-time impressions by descending id, so the last one seen is the smallest id.
-    so_far = Window.partitionBy("viewer_id").orderBy(
+    so_far = Window.partitionBy("viewer_id", "day").orderBy(
         F.col("ts"), F.col("kind"), F.col("exposure_id").desc()
     ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    merged = imps.unionByName(convs).withColumn("last", F.last("touch", ignorenulls=True).over(so_far))
-    return merged.where((F.col("kind") == 1) & F.col("last").isNotNull()).select(
+    same_day = (
+        imps.unionByName(convs)
+        .withColumn("last", F.last("touch", ignorenulls=True).over(so_far))
+        .where(F.col("kind") == 1)
+        .select("viewer_id", "day", "conversion_id", "ts", "value", "last")
+    )
+    latest_first = Window.partitionBy("viewer_id", "day").orderBy(F.col("ts").desc(), F.col("exposure_id").asc())
+    daily = (
+        t.withColumn("_r", F.row_number().over(latest_first))
+        .where("_r = 1")
+        .select(
+            "viewer_id",
+            "day",
+            F.lit(1).alias("kind"),
+            touch.alias("daily"),
+            F.lit(None).cast("string").alias("conversion_id"),
+        )
+    )
+    waiting = same_day.where(F.col("last").isNull()).select(
+        "viewer_id", "day", F.lit(0).alias("kind"), F.lit(None).cast(touch_type).alias("daily"), "conversion_id"
+    )
+    # A conversion sorts before its own day's touch, so only earlier days are seen.
+    earlier = Window.partitionBy("viewer_id").orderBy("day", "kind").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    prior = (
+        daily.unionByName(waiting)
+        .withColumn("prior", F.last("daily", ignorenulls=True).over(earlier))
+        .where((F.col("kind") == 0) & F.col("prior").isNotNull())
+        .select("conversion_id", "prior")
+    )
+    resolved = same_day.join(prior, "conversion_id", "left").withColumn("best", F.coalesce("last", "prior"))
+    return resolved.where(F.col("best").isNotNull()).select(
         "conversion_id",
-        F.col("last.exposure_id").alias("exposure_id"),
-        F.col("last.campaign_id").alias("campaign_id"),
+        F.col("best.exposure_id").alias("exposure_id"),
+        F.col("best.campaign_id").alias("campaign_id"),
         F.col("ts").alias("conversion_ts"),
-        F.col("last.touch_ts").alias("touch_ts"),
+        F.col("best.touch_ts").alias("touch_ts"),
         "value",
     )
 
