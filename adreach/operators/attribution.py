@@ -67,7 +67,8 @@ def last_touch_rows(touches: DataFrame, conv: DataFrame) -> DataFrame:
     1. within (viewer, day), impressions and conversions are merged in time
        order and each conversion takes the last impression seen so far;
     2. conversions without a same-day touch take the latest touch of an
-       earlier day, from a per-viewer sequence of one row per active day.
+       earlier day, from a per-viewer sequence of one row per active day
+       (plus the viewer's conversions).
     """
     t = _of_converters(touches, conv).withColumn("day", F.to_date("ts"))
     touch = F.struct("exposure_id", "campaign_id", F.col("ts").alias("touch_ts"))
@@ -94,41 +95,36 @@ def last_touch_rows(touches: DataFrame, conv: DataFrame) -> DataFrame:
     )
     # At equal times impressions sort before conversions ("at or before"), and
     # equal-time impressions by descending id, so the last one seen is the smallest id.
-    so_far = Window.partitionBy("viewer_id", "day").orderBy(
-        F.col("ts"), F.col("kind"), F.col("exposure_id").desc()
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    same_day = (
+    in_day = Window.partitionBy("viewer_id", "day").orderBy(F.col("ts"), F.col("kind"), F.col("exposure_id").desc())
+    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # One sort serves both levels: each conversion's same-day touch, and each day's latest touch.
+    level1 = (
         imps.unionByName(convs)
         .withColumn("last", F.last("touch", ignorenulls=True).over(so_far))
-        .where(F.col("kind") == 1)
-        .select("viewer_id", "day", "conversion_id", "ts", "value", "last")
-    )
-    latest_first = Window.partitionBy("viewer_id", "day").orderBy(F.col("ts").desc(), F.col("exposure_id").asc())
-    daily = (
-        t.withColumn("_r", F.row_number().over(latest_first))
-        .where("_r = 1")
-        .select(
-            "viewer_id",
-            "day",
-            F.lit(1).alias("kind"),
-            touch.alias("daily"),
-            F.lit(None).cast("string").alias("conversion_id"),
-        )
+        .withColumn("day_last", F.last("touch", ignorenulls=True).over(whole_day))
     )
-    waiting = same_day.where(F.col("last").isNull()).select(
-        "viewer_id", "day", F.lit(0).alias("kind"), F.lit(None).cast(touch_type).alias("daily"), "conversion_id"
+    is_day_last = (F.col("kind") == 0) & (F.col("exposure_id") == F.col("day_last.exposure_id"))
+    level2 = level1.where((F.col("kind") == 1) | is_day_last).select(
+        "viewer_id",
+        "day",
+        # A conversion sorts before its own day's latest touch, so it looks back at earlier days only.
+        F.when(F.col("kind") == 1, 0).otherwise(1).alias("order_in_day"),
+        F.when(F.col("kind") == 0, F.col("touch")).alias("daily"),
+        "kind",
+        "conversion_id",
+        "ts",
+        "value",
+        "last",
     )
-    # A conversion sorts before its own day's touch, so only earlier days are seen.
-    earlier = Window.partitionBy("viewer_id").orderBy("day", "kind").rowsBetween(
+    earlier = Window.partitionBy("viewer_id").orderBy("day", "order_in_day").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    prior = (
-        daily.unionByName(waiting)
-        .withColumn("prior", F.last("daily", ignorenulls=True).over(earlier))
-        .where((F.col("kind") == 0) & F.col("prior").isNotNull())
-        .select("conversion_id", "prior")
+    resolved = (
+        level2.withColumn("prior", F.last("daily", ignorenulls=True).over(earlier))
+        .where(F.col("kind") == 1)
+        .withColumn("best", F.coalesce("last", "prior"))
     )
-    resolved = same_day.join(prior, "conversion_id", "left").withColumn("best", F.coalesce("last", "prior"))
     return resolved.where(F.col("best").isNotNull()).select(
         "conversion_id",
         F.col("best.exposure_id").alias("exposure_id"),

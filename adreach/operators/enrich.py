@@ -1,8 +1,9 @@
 """Enrich impressions with their viewer, ad and campaign.
 
 Re-delivered exposure rows are exact copies, so one row per exposure_id is a
-plain ``distinct()`` over the projected exposure columns: a hash aggregate
-with map-side combining, balanced because exposure ids are (almost) unique.
+``distinct()`` over the projected exposure columns after hash-partitioning
+by exposure_id: one shuffle, balanced because exposure ids are (almost)
+unique, and no pointless map-side combining of near-unique keys.
 Projecting first keeps the long ``content`` text out of the shuffle unless it
 is asked for.
 
@@ -31,9 +32,15 @@ CAMPAIGN_FIELDS = {
 
 
 def unique_exposures(exposures: DataFrame, columns: tuple[str, ...] | list[str] = EXPOSURE_FIELDS) -> DataFrame:
-    """One row per exposure_id with the requested exposure columns."""
+    """One row per exposure_id with the requested exposure columns.
+
+    Rows are hash-partitioned by exposure_id first: that one shuffle already
+    clusters every copy together, so the distinct runs without a second
+    exchange, in as many tasks as there are shuffle partitions, and without a
+    map-side pre-aggregation that could remove only the few copies.
+    """
     cols = list(dict.fromkeys(["exposure_id", *columns]))
-    return exposures.select(*cols).distinct()
+    return exposures.select(*cols).repartition("exposure_id").distinct()
 
 
 def exposures_with_year(exposures: DataFrame) -> DataFrame:
