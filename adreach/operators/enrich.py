@@ -64,8 +64,8 @@ def exposure_ads(exposures: DataFrame, ads: DataFrame) -> DataFrame:
 
 def ad_campaigns(ads: DataFrame, campaigns: DataFrame, ad_columns=(), campaign_columns=()) -> DataFrame:
     """Ads whose campaign exists, with the requested campaign attributes."""
-    a = ads.select("ad_id", "campaign_id", *ad_columns)
-    c = campaigns.select("campaign_id", *campaign_columns)
+    a = ads.select(F.col("ad_id").cast("string").alias("ad_id"), "campaign_id", *ad_columns)
+    c = campaigns.select(F.col("campaign_id").cast("string").alias("campaign_id"), *campaign_columns)
     return a.join(c, "campaign_id", "inner")
 
 
@@ -104,7 +104,8 @@ def campaign_raw(
         if out in wanted:
             exp_cols.append(src)
     e = unique_exposures(exposures, exp_cols)
-    v = viewers.select("viewer_id", *[c for c in VIEWER_FIELDS if c in wanted])
+    # Dimension keys are compared as strings; the casts vanish when keys already are strings.
+    v = viewers.select(F.col("viewer_id").cast("string").alias("viewer_id"), *[c for c in VIEWER_FIELDS if c in wanted])
     ac = ad_campaigns(
         ads,
         campaigns,

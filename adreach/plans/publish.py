@@ -37,6 +37,11 @@ class NotGranted(PermissionError):
     """The recipient holds no grant of a share containing the dataset."""
 
 
+def _union(spark: SparkSession, parts: list[DataFrame], schema: str) -> DataFrame:
+    """Union of per-dataset results; an empty result keeps its columns."""
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
+
+
 def share_namespace(share: str) -> str:
     return SHARE_NAMESPACE_PREFIX + share
 
@@ -91,7 +96,7 @@ def publish_all(spark: SparkSession, source_dir: str, namespace: str = DEFAULT_N
                 "row_count",
             )
         )
-    return reduce(DataFrame.unionByName, parts)
+    return _union(spark, parts, "share string, dataset string, source string, with_history boolean, row_count bigint")
 
 
 def open_dataset(
@@ -196,7 +201,7 @@ def export_recipient_datasets(
                 "row_count",
             )
         )
-    return reduce(DataFrame.unionByName, parts)
+    return _union(spark, parts, "recipient string, share string, dataset string, row_count bigint")
 
 
 # Query entry points: (spark, source_dir) -> DataFrame.
@@ -259,7 +264,7 @@ def share_schema_job(spark, source_dir, share: str = "kpi_partner"):
         for s in schemas
         for t in catalog.list_tables(spark, s)
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return _union(spark, parts, "dataset string, row_count bigint")
 
 
 def recipient_rows_job(spark, source_dir, recipient: str = "agency_blue"):

@@ -40,6 +40,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str, validate: bool = F
     return spark.read.schema(declared).parquet(path)
 
 
+def from_local(spark: SparkSession, data, name: str) -> DataFrame:
+    """Ingest a small local frame (pandas or a list of tuples) as ``name`` with its declared schema.
+
+    Meant for hand-made inputs such as fixtures and corrections; large data
+    is read from files by Spark, never passed through the driver.
+    """
+    return spark.createDataFrame(data, SCHEMAS[name])
+
+
 @dataclass
 class AdTables:
     """The raw ad tables of one dataset, read lazily."""

@@ -11,6 +11,7 @@ import pytest
 
 from adreach import schemas
 from adreach.operators import enrich, kpis
+from adreach.sources.files import from_local
 
 
 def ts(s):
@@ -19,24 +20,27 @@ def ts(s):
 
 @pytest.fixture(scope="module")
 def tables(spark):
-    campaigns = spark.createDataFrame(
+    campaigns = from_local(
+        spark,
         [
             ("CAMP001", "Alder Media", ts("2024-01-01 00:00:00"), ts("2024-06-30 00:00:00"), 10000),
             ("CAMP032", "Birch Labs", ts("2024-01-01 00:00:00"), ts("2024-12-31 00:00:00"), 500000),
             ("CAMP099", "Cedar Group", None, None, 20000),
         ],
-        schemas.CAMPAIGNS,
+        "campaigns",
     )
-    ads = spark.createDataFrame(
+    ads = from_local(
+        spark,
         [
             ("AD0001", "CAMP001", "banner", 15),
             ("AD0002", "CAMP001", "pre-roll", 30),
             ("AD0003", "CAMP032", "mid-roll", 60),
             ("AD0004", "CAMP777", "banner", 15),
         ],
-        schemas.ADS,
+        "ads",
     )
-    viewers = spark.createDataFrame(
+    viewers = from_local(
+        spark,
         [
             ("VIEW00001", 20, "M", "Ashford"),
             ("VIEW00002", 30, "F", "Belvale"),
@@ -44,7 +48,7 @@ def tables(spark):
             ("VIEW00004", 80, "F", None),
             ("VIEW00005", None, None, "Dunport"),
         ],
-        schemas.VIEWERS,
+        "viewers",
     )
     rows = [
         ("EXP000001", "AD0001", "VIEW00001", "2024-01-01 00:00:00"),
@@ -58,9 +62,7 @@ def tables(spark):
         ("EXP000009", "AD0001", None, "2024-06-01 00:00:00"),
         ("EXP000002", "AD0001", "VIEW00001", "2024-02-29 12:00:00"),  # re-delivered copy
     ]
-    exposures = spark.createDataFrame(
-        [(e, a, v, ts(t), "mobile", "made-up slogan") for e, a, v, t in rows], schemas.EXPOSURES
-    )
+    exposures = from_local(spark, [(e, a, v, ts(t), "mobile", "made-up slogan") for e, a, v, t in rows], "exposures")
     return exposures, viewers, ads, campaigns
 
 
