@@ -250,19 +250,38 @@ def attributed_value_by_campaign(
 
 
 def campaign_conversion_rate(raw: DataFrame, conversions: DataFrame) -> DataFrame:
-    """Share of each campaign's reached viewers who converted at or after first seeing it."""
+    """Share of each campaign's reached viewers who converted at or after first seeing it.
+
+    Per viewer, the campaigns' first-seen times and the viewer's conversions
+    are merged newest first; a running count gives, for every campaign, the
+    conversions at or after its first-seen time -- no campaign x conversion
+    pairs. A conversion belongs to one viewer, so summing those counts over
+    a campaign's viewers counts its distinct conversions.
+    """
     per_viewer = raw.groupBy("campaign_id", "viewer_id").agg(F.min("exposure_timestamp").alias("first_seen"))
-    conv = unique_conversions(conversions).select("viewer_id", "conversion_id", F.col("timestamp").alias("conv_ts"))
-    after = per_viewer.where(F.col("first_seen").isNotNull()).join(conv, "viewer_id").where(
-        F.col("conv_ts") >= F.col("first_seen")
+    conv = unique_conversions(conversions)
+    probes = per_viewer.where(F.col("first_seen").isNotNull()).select(
+        "viewer_id", F.col("first_seen").alias("ts"), F.lit(0).alias("is_conversion"), "campaign_id"
+    )
+    events = probes.unionByName(
+        conv.select("viewer_id", F.col("timestamp").alias("ts"), F.lit(1).alias("is_conversion"), F.lit(None).cast("string").alias("campaign_id"))
+    )
+    # Newest first; at equal times conversions come first, as "at or after" includes equality.
+    newest_first = Window.partitionBy("viewer_id").orderBy(F.col("ts").desc(), F.col("is_conversion").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
+    after = events.withColumn("after", F.sum("is_conversion").over(newest_first)).where(F.col("is_conversion") == 0)
     converted = after.groupBy("campaign_id").agg(
-        F.countDistinct("viewer_id").alias("converters"), F.countDistinct("conversion_id").alias("conversions")
+        F.count(F.when(F.col("after") > 0, 1)).alias("converters"), F.sum("after").alias("conversions")
     )
     reach = per_viewer.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("reach"))
     out = reach.join(converted, "campaign_id", "left").fillna(0, ["converters", "conversions"])
     return out.select(
-        "campaign_id", "reach", "converters", (F.col("converters") / F.col("reach")).alias("conversion_rate"), "conversions"
+        "campaign_id",
+        "reach",
+        F.col("converters").cast("long").alias("converters"),
+        (F.col("converters") / F.col("reach")).alias("conversion_rate"),
+        F.col("conversions").cast("long").alias("conversions"),
     )
 
 
