@@ -307,3 +307,25 @@ def device_conversion_mix(exposures: DataFrame, conversions: DataFrame) -> DataF
         F.count(F.lit(1)).alias("viewers"), F.count("converted").alias("converters")
     )
     return out.withColumn("conversion_rate", F.col("converters") / F.col("viewers"))
+
+
+def attribution_coverage(touches: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Per conversion type: conversions, those with at least one touch, and the share.
+
+    A conversion has a touch exactly when its viewer's earliest touch is not
+    later than it, so coverage is an aggregate per viewer and a join -- no
+    pairs and no per-viewer ordering.
+    """
+    conv = (
+        conversions.where(F.col("viewer_id").isNotNull())
+        .select("conversion_id", "viewer_id", "conversion_type", "timestamp")
+        .distinct()
+    )
+    first = touches.groupBy("viewer_id").agg(F.min("ts").alias("first_ts"))
+    flagged = conv.join(first, "viewer_id", "left").withColumn(
+        "touched", F.col("first_ts").isNotNull() & (F.col("first_ts") <= F.col("timestamp"))
+    )
+    out = flagged.groupBy("conversion_type").agg(
+        F.count(F.lit(1)).alias("conversions"), F.count(F.when(F.col("touched"), 1)).alias("with_touch")
+    )
+    return out.withColumn("coverage", F.col("with_touch") / F.col("conversions"))

@@ -105,3 +105,8 @@ def markov_chain_attribution(spark, source_dir):
     t = ad_tables(spark, source_dir)
     touches = attr.touch_candidates(t.exposures, t.ads, t.campaigns)
     return markov.markov_attribution(touches, attr.unique_conversions(t.conversions))
+
+
+def attribution_coverage(spark, source_dir):
+    t = ad_tables(spark, source_dir)
+    return attr.attribution_coverage(attr.touch_candidates(t.exposures, t.ads, t.campaigns), t.conversions)
