@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several reports return.
+"""DuckDB statements of what several reports return.
 
 Each ``<name>.sql`` file is an independent statement of one report over the
 raw tables, registered as views under their table names; the test suite

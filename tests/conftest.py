@@ -6,7 +6,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from adreach.session import build_session  # noqa: E402
+from adreach.session import build_session
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
