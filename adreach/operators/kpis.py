@@ -115,8 +115,11 @@ def audience_overlap(raw: DataFrame) -> DataFrame:
     """
     seen = raw.where(F.col("advertiser").isNotNull()).select("advertiser", "campaign_id", "viewer_id").distinct()
     reach = seen.groupBy("advertiser", "campaign_id").agg(F.count(F.lit(1)).alias("viewers"))
-    a = seen.alias("a")
-    b = seen.alias("b")
+    # Only viewers of two or more of an advertiser's campaigns can be shared; the rest never enter the join.
+    several = seen.groupBy("advertiser", "viewer_id").agg(F.count(F.lit(1)).alias("k")).where("k >= 2")
+    candidates = seen.join(several.select("advertiser", "viewer_id"), ["advertiser", "viewer_id"], "left_semi")
+    a = candidates.alias("a")
+    b = candidates.alias("b")
     pairs = a.join(
         b,
         (F.col("a.advertiser") == F.col("b.advertiser"))
