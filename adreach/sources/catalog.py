@@ -51,12 +51,19 @@ def replace_table(
     partition_by: tuple[str, ...] | list[str] = (),
     fmt: str = "parquet",
     properties: dict[str, str] | None = None,
+    cluster_by: tuple[str, ...] | list[str] = (),
 ) -> DataFrame:
     """Store ``df`` as ``namespace.name``, replacing any earlier version.
 
     With ``partition_by`` the rows are rebalanced on those columns before the
     write (adaptive execution splits a hot partition and merges small ones),
     giving few, evenly sized files per directory.
+
+    With ``cluster_by`` the rows are range-partitioned and sorted by those
+    columns instead: no directory per value, and Parquet min/max statistics
+    let a filter on the leading column skip files and row groups. This is the
+    layout for keys with millions of values, where a directory per value
+    would not scale.
     """
     spark = df.sparkSession
     store_ns = namespace + STORE_SUFFIX
@@ -65,7 +72,12 @@ def replace_table(
     version = new_run_id()
     physical = f"{name}__{version}"
     location = os.path.join(warehouse_dir(spark), store_ns + ".files", name, version)
-    out = df.hint("rebalance", *partition_by) if partition_by else df
+    if partition_by:
+        out = df.hint("rebalance", *partition_by)
+    elif cluster_by:
+        out = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+    else:
+        out = df
     writer = out.write.format(fmt).mode("errorifexists").option("path", location)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -167,3 +167,16 @@ def test_stored_tables_are_reused_until_an_input_changes(spark, scratch_dir):
     rebuilt = warehouse.ensure_campaign_raw_partitioned(spark, src, ns)
     assert catalog.stored_location(spark, ns, "campaign_raw") != first
     assert rebuilt.join(spark.read.parquet(os.path.join(src, "viewers.parquet")), "viewer_id", "left_anti").count() == 0
+
+
+def test_clustered_layout_skips_by_statistics(spark):
+    from adreach.operators import enrich
+    from adreach.sources.files import ad_tables
+
+    t = ad_tables(spark, data_dir("sf0.001"))
+    raw = enrich.with_exposure_year(enrich.campaign_raw(t.exposures, t.viewers, t.ads, t.campaigns))
+    stored = catalog.replace_table(raw, "clustered_check", "campaign_raw", cluster_by=("campaign_id", "exposure_year"))
+    assert stored.count() == raw.count()
+    one = stored.where("campaign_id = 'CAMP001'")
+    assert "PushedFilters: [IsNotNull(campaign_id), EqualTo(campaign_id,CAMP001)]" in plan_of(one)
+    assert one.count() == raw.where("campaign_id = 'CAMP001'").count()
