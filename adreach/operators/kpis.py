@@ -151,9 +151,16 @@ def top_campaigns_by_reach(raw: DataFrame, k: int = 10) -> DataFrame:
 
 
 def location_reach(raw: DataFrame) -> DataFrame:
-    return raw.groupBy("location").agg(
+    """Per location: distinct viewers, impressions and distinct campaigns.
+
+    Rows are first counted per (location, campaign, viewer) with map-side
+    combining, so the two distinct counts work on those triples, not on
+    every impression.
+    """
+    triples = raw.groupBy("location", "campaign_id", "viewer_id").agg(F.count(F.lit(1)).alias("n"))
+    return triples.groupBy("location").agg(
         F.countDistinct("viewer_id").alias("viewers"),
-        F.count(F.lit(1)).alias("impressions"),
+        F.sum("n").alias("impressions"),
         F.countDistinct("campaign_id").alias("campaigns"),
     )
 
@@ -238,9 +245,11 @@ def kpis_by_device(raw: DataFrame) -> DataFrame:
 
 
 def kpis_by_format(raw: DataFrame) -> DataFrame:
-    return raw.groupBy("ad_format", "ad_duration").agg(
+    """Per ad format and duration: distinct campaigns, impressions and distinct viewers (over pre-counted triples)."""
+    triples = raw.groupBy("ad_format", "ad_duration", "campaign_id", "viewer_id").agg(F.count(F.lit(1)).alias("n"))
+    return triples.groupBy("ad_format", "ad_duration").agg(
         F.countDistinct("campaign_id").alias("campaigns"),
-        F.count(F.lit(1)).alias("impressions"),
+        F.sum("n").alias("impressions"),
         F.countDistinct("viewer_id").alias("viewers"),
     )
 
