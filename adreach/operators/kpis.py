@@ -95,9 +95,14 @@ def audience_profile(raw: DataFrame) -> DataFrame:
 
 
 def kpi_rollup(raw: DataFrame) -> DataFrame:
-    """Impressions and distinct reach at campaign, advertiser and overall level (one rollup)."""
-    rolled = raw.rollup("advertiser", "campaign_id").agg(
-        F.count(F.lit(1)).alias("impressions"),
+    """Impressions and distinct reach at campaign, advertiser and overall level (one rollup).
+
+    The rollup runs over (advertiser, campaign, viewer) counts, so its three
+    grouping levels expand those triples, not every impression.
+    """
+    triples = raw.groupBy("advertiser", "campaign_id", "viewer_id").agg(F.count(F.lit(1)).alias("n"))
+    rolled = triples.rollup("advertiser", "campaign_id").agg(
+        F.sum("n").alias("impressions"),
         F.countDistinct("viewer_id").alias("viewers"),
         F.grouping_id().alias("_gid"),
     )
