@@ -2,13 +2,14 @@
 
 Jobs never invent machine-local folders: scratch output (stream checkpoints,
 snapshot stores, exports) lives under the shared folder the cluster names in
-``spark.checkpoint.dir``. Only when that is unset (a laptop or a test) does
-the package fall back to a folder inside the session's warehouse.
+``spark.checkpoint.dir``. Only a local session without that setting (a laptop
+or a test) falls back to a folder inside its warehouse.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import time
 import uuid
 
@@ -40,33 +41,23 @@ def build_session(master: str | None = None, app_name: str = "adreach", conf: di
 
 
 def warehouse_dir(spark: SparkSession) -> str:
-    path = spark.conf.get("spark.sql.warehouse.dir")
-    if path.startswith("file:"):
-        path = path[len("file:") :]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
+    """The session's warehouse folder, with its scheme, so that every machine resolves it alike."""
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job output.
+    """The shared folder for checkpoints and job output, named by ``spark.checkpoint.dir``.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder); when
-    neither is set, uses ``<warehouse>/_checkpoints`` and registers it.
+    A local session without the setting uses ``<warehouse>/_checkpoints``. On a
+    cluster that fallback could be a folder of one machine, so it is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-        if root:
-            # The context appends a random sub-folder; keep its parent.
-            root = os.path.dirname(root.rstrip("/"))
-    if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = os.path.join(warehouse_dir(spark), "_checkpoints")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
-    if root.startswith("file:"):
-        root = root[len("file:") :]
-        while root.startswith("//"):
-            root = root[1:]
     return root
 
 

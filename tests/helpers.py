@@ -8,6 +8,11 @@ import duckdb
 TABLES = ("campaigns", "ads", "viewers", "exposures", "conversions", "attributions", "share_actions", "share_grants")
 
 
+def data_dir(name: str) -> str:
+    """The folder of one dataset under TEST_DATA_DIR."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def duck(source_dir: str):
     con = duckdb.connect()
     for t in TABLES:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from adreach.operators import propensity
 from adreach.plans import analytics, generated, reports
 
-from conftest import data_dir
+from helpers import data_dir
 
 
 def test_propensity_is_held_out_and_calibrated(spark):

@@ -8,7 +8,7 @@ import pytest
 from adreach.operators import kpis
 from adreach.plans import analytics, reports
 
-from conftest import data_dir
+from helpers import data_dir
 
 SF = data_dir("sf0.001")
 

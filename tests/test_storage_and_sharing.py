@@ -12,7 +12,7 @@ from adreach.plans import publish, warehouse
 from adreach.sources import catalog
 from adreach.sources.files import SchemaMismatch, read_table
 
-from conftest import data_dir
+from helpers import data_dir
 
 SF = data_dir("sf0.01")
 
