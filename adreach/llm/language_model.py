@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from adreach.llm.storage import read, stored
 
-BLOCK_TOKENS = 2_000_000  # a block closes at the first document that reaches this many
+BLOCK_TOKENS = 1_000_000  # a block closes at the first document that reaches this many
 BUCKET_NGRAMS = 2_000_000  # n-grams counted by one task at a time, about
 END, START = 0, 1  # word numbers of the marks around each text, in every block
 END_KEY, START_KEY = b"", b" "  # no word is empty or holds a space
