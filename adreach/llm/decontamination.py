@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adreach.llm.expressions import plain_words
+from adreach.llm.expressions import ANY_CASE_WORD, plain_words
 from adreach.llm.storage import read, stored
 
+BROADCAST_WINDOWS = 200_000  # about 50 MB; a larger benchmark is joined by shuffling
+
 
 def benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
     """The distinct windows of ``width`` consecutive words of all items, with the items that hold them.
@@ -21,19 +23,18 @@ def benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
     return windows.groupBy("window").agg(F.collect_set("item").alias("items"))
 
 
-def with_anchors(windows: DataFrame, texts: DataFrame) -> DataFrame:
-    """Give each window its anchor: the word that the fewest documents' places hold, and its position.
+def with_anchors(windows: DataFrame) -> DataFrame:
+    """Give each window its anchor: its rarest word among all windows, and that word's position.
 
     A document holds a window only if it holds all of its words, so one word
-    is all that a join needs as prefix, and the rarest one meets the fewest
-    places. ``texts`` has the column words. Ties go to the smaller word.
+    is all that a join needs as prefix, and a rare one meets few places. Of
+    equally rare words the longest is taken, which running text uses least.
     """
-    vocabulary = stored(windows.select(F.explode("window").alias("word")).distinct(), "benchmark_vocabulary")
-    places = texts.select(F.explode("words").alias("word")).join(vocabulary, "word").groupBy("word").count()
-    known = windows.select("window", "items", F.posexplode("window").alias("offset", "word")).join(places, "word", "left")
-    order = F.struct(F.coalesce("count", F.lit(0)).alias("places"), "word", "offset")
-    anchored = known.groupBy("window").agg(F.first("items").alias("items"), F.min(order).alias("anchor"))
-    return anchored.where("anchor.places > 0").select("window", "items", "anchor.word", "anchor.offset")
+    words = windows.select("window", "items", F.posexplode("window").alias("offset", "word"))
+    times = words.groupBy("word").agg(F.count("*").alias("times"))
+    order = F.struct("times", (-F.length("word")).alias("length"), "word", "offset")
+    anchored = words.join(times, "word").groupBy("window").agg(F.first("items").alias("items"), F.min(order).alias("anchor"))
+    return anchored.select("window", "items", "anchor.word", "anchor.offset")
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
@@ -47,7 +48,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> Dat
     and text get the same result; other columns are not read.
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), plain_words(F.col("text")).alias("words"))
-    anchors = stored(with_anchors(benchmark_windows(benchmark, width), texts), "benchmark_anchors")
+    anchors = stored(with_anchors(benchmark_windows(benchmark, width)), "benchmark_anchors")
+    if anchors.count() <= BROADCAST_WINDOWS:
+        anchors = F.broadcast(anchors)
     places = texts.select("doc_id", "text_hash", "words", F.posexplode("words").alias("at", "word"))
     start, length = F.col("at") - F.col("offset"), F.size("window")
     inside = (start >= 0) & (start + length <= F.size("words"))
@@ -67,7 +70,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> Dat
         lambda t: t["n"],
     )
     by_text = by_text.select("doc_id", "text_hash", covered.alias("hit"), "items")
-    rows = texts.select("doc_id", "text_hash", F.size("words").cast("long").alias("n_words")).alias("d")
+    n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(ANY_CASE_WORD)).cast("long")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), n_words.alias("n_words")).alias("d")
     joined = rows.join(by_text.alias("f"), F.expr("d.doc_id <=> f.doc_id and d.text_hash = f.text_hash"), "left")
     items = F.coalesce("f.items", F.array().cast("array<string>"))
     return joined.select(
