@@ -84,42 +84,49 @@ def _check_sum(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.length(digits) - 1), F.lit(0), add)
 
 
-def surrogate(kind: Column, value: Column, attempt: Column, key: str) -> Column:
-    """A replacement that depends on the key, the value and the attempt, and has the value's kind and format.
+def with_surrogates(entities: DataFrame, key: str) -> DataFrame:
+    """Add ``surrogate`` to rows of kind, value and attempt, on which it depends, as well as on the key.
 
-    Card numbers stay valid or invalid by their check digit, addresses of one
-    mail domain keep sharing one, and names keep their gender and script.
+    It has the kind and format of the value. Card numbers stay valid or
+    invalid by their check digit, addresses of one mail domain keep sharing
+    one, and names keep their gender and script.
     """
-    kept = F.regexp_extract(value, KEPT, 0)
-    rest = F.substring(value, F.length(kept) + 1, F.length(value))
-    digest = _digest(key, kind, F.lower(rest), attempt)
-    alike = _alike(rest, digest, F.lit(False))
-
+    # Each step is a column of its own, so that digests are computed once for a row and not for every character.
+    kind, value, rest, digest, alike = map(F.col, ("kind", "value", "_rest", "_digest", "_alike"))
     domain = F.substring_index(value, "@", -1)
-    ending = F.concat(F.lit("."), F.substring_index(domain, ".", -1))
-    owner = F.substring(domain, F.lit(1), F.length(domain) - F.length(ending))
-    shared = _alike(owner, _digest(key, F.lit("domain"), F.lower(domain)), F.lit(False))
-    email = F.concat(_alike(F.substring_index(value, "@", 1), digest, F.lit(False)), F.lit("@"), shared, ending)
+    steps = entities.withColumn("_kept", F.regexp_extract(value, KEPT, 0))
+    steps = steps.withColumn("_rest", F.substring(value, F.length("_kept") + 1, F.length(value)))
+    steps = steps.withColumns(
+        {
+            "_digest": _digest(key, kind, F.lower(rest), F.col("attempt")),
+            "_shared": _digest(key, F.lit("domain"), F.lower(domain)),
+            "_tail": F.concat(F.lit("."), F.substring_index(domain, ".", -1)),
+            "_hex": (kind == "secret") & rest.rlike("^[0-9a-f]+$"),
+        }
+    )
+    steps = steps.withColumn("_alike", _alike(F.when(kind == "email", F.substring_index(value, "@", 1)).otherwise(rest), digest, F.col("_hex")))
+    owner = F.substring(domain, F.lit(1), F.length(domain) - F.length("_tail"))
+    email = F.concat(alike, F.lit("@"), _alike(owner, F.col("_shared"), F.lit(False)), "_tail")
 
-    first = F.concat(F.substring(rest, 1, 1), F.substring(alike, F.lit(2), F.length(alike) - 2))
-    wanted = (10 - _check_sum(F.concat(F.regexp_replace(first, r"\D", ""), F.lit("0"))) % 10) % 10
+    steps = steps.withColumn("_first", F.concat(F.substring(rest, 1, 1), F.substring(alike, F.lit(2), F.length(alike) - 2)))
+    sums = F.when(kind == "card", _check_sum(F.concat(F.regexp_replace("_first", r"\D", ""), F.lit("0"))))
+    steps = steps.withColumn("_last", (10 - sums % 10) % 10)
     valid = _check_sum(F.regexp_replace(value, r"\D", "")) % 10 == 0
-    card = F.concat(first, F.when(valid, wanted).otherwise((wanted + 1 + _byte(digest, F.lit(40)) % 9) % 10).cast("string"))
+    last = F.when(valid, F.col("_last")).otherwise((F.col("_last") + 1 + _byte(digest, F.lit(40)) % 9) % 10)
+    card = F.concat("_first", last.cast("string"))
 
     ip = F.concat_ws(".", *[(_byte(digest, F.lit(i)) % 254 + 1).cast("string") for i in range(4)])
-    secret = F.concat(kept, _alike(rest, digest, rest.rlike("^[0-9a-f]+$")))
-
     cyrillic, n = rest.rlike(r"\p{IsCyrillic}"), [_byte(digest, F.lit(i)) for i in range(5)]
     syllables = [F.when(cyrillic, _pick(SYLLABLES_CYRILLIC, x)).otherwise(_pick(SYLLABLES, x)) for x in n[1:]]
     surname = F.initcap(F.concat(*syllables))
-    female = kept.rlike(f"^(?:{TITLES['f']})")
-    given = F.when(female, F.when(cyrillic, _pick(GIVEN_CYRILLIC["f"], n[0])).otherwise(_pick(GIVEN["f"], n[0]))).otherwise(
-        F.when(cyrillic, _pick(GIVEN_CYRILLIC["m"], n[0])).otherwise(_pick(GIVEN["m"], n[0]))
-    )
-    given = F.concat(kept, given, F.when(attempt > 0, F.concat(F.lit("-"), surname)).otherwise(""))
-    return (
-        F.when(kind == "email", email).when(kind == "card", card).when(kind == "ip", ip).when(kind == "secret", secret)
-        .when(kind == "given_name", given).when(kind == "surname", surname).otherwise(F.concat(kept, alike))
+    female = F.col("_kept").rlike(f"^(?:{TITLES['f']})")
+    names = {g: F.when(cyrillic, _pick(GIVEN_CYRILLIC[g], n[0])).otherwise(_pick(GIVEN[g], n[0])) for g in GIVEN}
+    again = F.when(F.col("attempt") > 0, F.concat(F.lit("-"), surname)).otherwise("")
+    given = F.concat("_kept", F.when(female, names["f"]).otherwise(names["m"]), again)
+    return steps.select(
+        "kind", "value", "attempt",
+        F.when(kind == "email", email).when(kind == "card", card).when(kind == "ip", ip).when(kind == "given_name", given)
+        .when(kind == "surname", surname).otherwise(F.concat("_kept", alike)).alias("surrogate"),
     )
 
 
@@ -132,7 +139,7 @@ def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
     state = entities.distinct().withColumn("attempt", F.lit(0))
     same = Window.partitionBy("kind", "surrogate").orderBy("real", "attempt", "value")
     while True:
-        state = state.select("kind", "value", "attempt", surrogate(F.col("kind"), F.col("value"), F.col("attempt"), key).alias("surrogate"))
+        state = stored(with_surrogates(state, key), "surrogate_candidates")
         taken = state.select("kind", "value", "attempt", "surrogate", F.lit(1).alias("real")).union(
             state.select("kind", "value", F.lit(0), F.col("value"), F.lit(0))
         )
