@@ -297,7 +297,7 @@ def conversions_daily(conversions: DataFrame) -> DataFrame:
 
 def device_conversion_mix(exposures: DataFrame, conversions: DataFrame) -> DataFrame:
     """Per device type: exposed viewers, those who converted at any time, and the rate."""
-    seen = unique_exposures(exposures, ("viewer_id", "device_type")).where(F.col("viewer_id").isNotNull())
+    seen = exposures.where(F.col("viewer_id").isNotNull())
     pairs = seen.select("device_type", "viewer_id").distinct()
     converters = (
         conversions.where(F.col("viewer_id").isNotNull()).select("viewer_id").distinct().withColumn("converted", F.lit(1))
@@ -312,15 +312,13 @@ def device_conversion_mix(exposures: DataFrame, conversions: DataFrame) -> DataF
 def attribution_coverage(touches: DataFrame, conversions: DataFrame) -> DataFrame:
     """Per conversion type: conversions, those with at least one touch, and the share.
 
+    Conversions without a viewer count as conversions that no touch explains.
+
     A conversion has a touch exactly when its viewer's earliest touch is not
     later than it, so coverage is an aggregate per viewer and a join -- no
     pairs and no per-viewer ordering.
     """
-    conv = (
-        conversions.where(F.col("viewer_id").isNotNull())
-        .select("conversion_id", "viewer_id", "conversion_type", "timestamp")
-        .distinct()
-    )
+    conv = conversions.select("conversion_id", "viewer_id", "conversion_type", "timestamp").distinct()
     first = touches.groupBy("viewer_id").agg(F.min("ts").alias("first_ts"))
     flagged = conv.join(first, "viewer_id", "left").withColumn(
         "touched", F.col("first_ts").isNotNull() & (F.col("first_ts") <= F.col("timestamp"))

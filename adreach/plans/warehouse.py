@@ -7,6 +7,8 @@ namespace (default ``ad_analytics``), replacing earlier contents.
 
 from __future__ import annotations
 
+import hashlib
+
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,8 @@ from adreach.sources import catalog
 from adreach.sources.files import ad_tables, read_table, table_path
 
 DEFAULT_NAMESPACE = "ad_analytics"
+# Plain builds go here, so that they never replace the partitioned tables that shares are views of.
+BUILD_NAMESPACE = "ad_build"
 
 
 def row_counts(spark: SparkSession, namespace: str, names) -> DataFrame:
@@ -90,15 +94,21 @@ RAW_INPUTS = ("exposures", "viewers", "ads", "campaigns")
 
 
 def source_fingerprint(spark: SparkSession, source_dir: str, names) -> str:
-    """Path, size and modification time of each input file, read through the Hadoop file system."""
+    """Path, size and modification time of every file of each input, read through the Hadoop file system.
+
+    An input may be a folder of part files; the folder itself tells nothing
+    about a part that was rewritten.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = []
     for name in names:
         path = jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
-        status = path.getFileSystem(conf).getFileStatus(path)
-        parts.append(f"{name}:{status.getLen()}:{status.getModificationTime()}")
-    return f"{source_dir}|" + ",".join(parts)
+        files = path.getFileSystem(conf).listFiles(path, True)
+        while files.hasNext():
+            status = files.next()
+            parts.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+    return f"{source_dir}|{hashlib.sha256('|'.join(sorted(parts)).encode()).hexdigest()}"
 
 
 def _fresh(spark: SparkSession, namespace: str, name: str, lineage: str) -> bool:
@@ -114,10 +124,12 @@ def ensure_base_tables(spark: SparkSession, source_dir: str, namespace: str = DE
             catalog.replace_table(df, namespace, name, properties={LINEAGE_PROPERTY: lineage})
 
 
-def ensure_campaign_raw_partitioned(spark: SparkSession, source_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+def ensure_campaign_raw_partitioned(
+    spark: SparkSession, source_dir: str, namespace: str = DEFAULT_NAMESPACE, rebuild: bool = False
+) -> DataFrame:
     """campaign_raw with exposure_year, partitioned by campaign and year, built unless already current."""
     lineage = "campaign_raw_partitioned|" + source_fingerprint(spark, source_dir, RAW_INPUTS)
-    if not _fresh(spark, namespace, "campaign_raw", lineage):
+    if rebuild or not _fresh(spark, namespace, "campaign_raw", lineage):
         t = ad_tables(spark, source_dir)
         raw = enrich.with_exposure_year(enrich.campaign_raw(t.exposures, t.viewers, t.ads, t.campaigns))
         catalog.replace_table(
@@ -130,11 +142,13 @@ def ensure_campaign_raw_partitioned(spark: SparkSession, source_dir: str, namesp
     return catalog.read_stored(spark, namespace, "campaign_raw")
 
 
-def ensure_campaign_kpis_partitioned(spark: SparkSession, source_dir: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+def ensure_campaign_kpis_partitioned(
+    spark: SparkSession, source_dir: str, namespace: str = DEFAULT_NAMESPACE, rebuild: bool = False
+) -> DataFrame:
     """campaign_kpis partitioned by campaign_id, computed from the current campaign_raw unless already current."""
     lineage = "campaign_kpis_partitioned|" + source_fingerprint(spark, source_dir, RAW_INPUTS)
-    if not _fresh(spark, namespace, "campaign_kpis", lineage):
-        raw = ensure_campaign_raw_partitioned(spark, source_dir, namespace)
+    if rebuild or not _fresh(spark, namespace, "campaign_kpis", lineage):
+        raw = ensure_campaign_raw_partitioned(spark, source_dir, namespace, rebuild)
         catalog.replace_table(
             kpis.campaign_kpis(raw),
             namespace,
@@ -156,21 +170,21 @@ def ensure_ad_schema(spark: SparkSession, source_dir: str, namespace: str = DEFA
 
 
 def campaign_raw_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_campaign_raw(spark, source_dir)
+    return build_campaign_raw(spark, source_dir, BUILD_NAMESPACE)
 
 
 def campaign_kpis_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_campaign_kpis(spark, source_dir)
+    return build_campaign_kpis(spark, source_dir, BUILD_NAMESPACE)
 
 
 def campaign_kpis_partitioned_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """campaign_kpis stored partitioned by campaign_id, built in one write unless already current."""
-    return ensure_campaign_kpis_partitioned(spark, source_dir)
+    """campaign_kpis stored partitioned by campaign_id, always built anew."""
+    return ensure_campaign_kpis_partitioned(spark, source_dir, rebuild=True)
 
 
 def campaign_raw_partitioned_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """campaign_raw with exposure_year stored partitioned by campaign and year, in one write unless already current."""
-    return ensure_campaign_raw_partitioned(spark, source_dir)
+    """campaign_raw with exposure_year stored partitioned by campaign and year, always built anew."""
+    return ensure_campaign_raw_partitioned(spark, source_dir, rebuild=True)
 
 
 def load_ad_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,11 +4,12 @@ import contextlib
 import io
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from adreach import schemas
-from adreach.plans import publish, warehouse
+from adreach.plans import publish, streams, warehouse
 from adreach.sources import catalog
 from adreach.sources.files import SchemaMismatch, read_table
 
@@ -180,3 +181,18 @@ def test_clustered_layout_skips_by_statistics(spark):
     one = stored.where("campaign_id = 'CAMP001'")
     assert "PushedFilters: [IsNotNull(campaign_id), EqualTo(campaign_id,CAMP001)]" in plan_of(one)
     assert one.count() == raw.where("campaign_id = 'CAMP001'").count()
+
+
+def test_folder_tables_are_streamed_and_rebuilt_after_a_part_changes(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "parts")
+    for t in ("campaigns", "ads", "viewers", "exposures"):
+        spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{t}.parquet")).repartition(3).write.parquet(os.path.join(source, f"{t}.parquet"))
+    exposures = spark.read.parquet(os.path.join(source, "exposures.parquet"))
+    assert streams.streaming_dedup_exposures(spark, source).count() == exposures.select("exposure_id").distinct().count()
+    before = warehouse.ensure_campaign_raw_partitioned(spark, source, "parts").count()
+    folder = os.path.join(source, "exposures.parquet")
+    part = next(f for f in sorted(os.listdir(folder)) if f.startswith("part-"))
+    pq.write_table(pq.read_table(os.path.join(folder, part)).slice(0, 1), os.path.join(folder, part))
+    os.remove(os.path.join(folder, f".{part}.crc"))
+    spark.catalog.refreshByPath(folder)
+    assert warehouse.ensure_campaign_raw_partitioned(spark, source, "parts").count() < before
