@@ -39,9 +39,13 @@ def unique_conversions(conversions: DataFrame) -> DataFrame:
     )
 
 
-def touch_candidates(exposures: DataFrame, ads: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Distinct impressions with viewer and time whose ad and campaign exist: (exposure_id, viewer_id, ts, campaign_id)."""
-    e = unique_exposures(exposures, ("ad_id", "viewer_id", "timestamp")).where(
+def touch_candidates(exposures: DataFrame, ads: DataFrame, campaigns: DataFrame, repeats: bool = False) -> DataFrame:
+    """Distinct impressions with viewer and time whose ad and campaign exist: (exposure_id, viewer_id, ts, campaign_id).
+
+    With ``repeats``, re-delivered impressions stay, which saves a shuffle where they cannot change the result.
+    """
+    columns = ("exposure_id", "ad_id", "viewer_id", "timestamp")
+    e = (exposures.select(*columns) if repeats else unique_exposures(exposures, columns)).where(
         F.col("viewer_id").isNotNull() & F.col("timestamp").isNotNull()
     )
     ac = ad_campaigns(ads, campaigns)
@@ -190,19 +194,69 @@ MODELS = {
 }
 
 
+def credits(touches: DataFrame, conv: DataFrame, half_life_days: float = 7.0) -> DataFrame:
+    """Every (conversion, touch) pair with its credit under each of the four models, in a column of the model's name."""
+    per_conversion = Window.partitionBy("viewer_id", "conversion_id")
+    since = F.expr("timestampdiff(MICROSECOND, ts, conversion_ts)")
+    pairs = touch_pairs(touches, conv).withColumn("since", since)
+    newest, oldest = F.struct("since", "exposure_id"), F.struct((-F.col("since")).alias("until"), "exposure_id")
+    age = (F.col("since") - F.min("since").over(per_conversion)) / 1e6
+    weighed = pairs.withColumn("w", F.pow(F.lit(2.0), -age / (half_life_days * SECONDS_PER_DAY)))
+    return weighed.select(
+        "conversion_id", "exposure_id", "campaign_id", "value",
+        (newest == F.min(newest).over(per_conversion)).cast("double").alias("last_touch"),
+        (oldest == F.min(oldest).over(per_conversion)).cast("double").alias("first_touch"),
+        (1.0 / F.count("*").over(per_conversion)).cast("double").alias("linear"),
+        (F.col("w") / F.sum("w").over(per_conversion)).alias("time_decay"),
+    )
+
+
 def model_comparison(touches: DataFrame, conv: DataFrame) -> DataFrame:
-    """Credited conversions and value per campaign under the four models, side by side."""
-    rows = None
-    for name, model in MODELS.items():
-        part = model(touches, conv).select("campaign_id", F.lit(name).alias("model"), "credit", "credited_value")
-        rows = part if rows is None else rows.unionByName(part)
-    pivoted = (
-        rows.groupBy("campaign_id")
-        .pivot("model", list(MODELS))
-        .agg(F.sum("credit").alias("conversions"), F.sum("credited_value").alias("value"))
+    """Credited conversions and value per campaign under the four models, side by side, from one pass over the pairs."""
+    sums = []
+    for m in MODELS:
+        sums.append(F.sum(m).alias(f"{m}_conversions"))
+        sums.append(F.coalesce(F.sum(F.col(m) * F.col("value")), F.lit(0.0)).alias(f"{m}_value"))
+    return credits(touches, conv).groupBy("campaign_id").agg(*sums)
+
+
+def attribution_audit(
+    attributions: DataFrame, conversions: DataFrame, exposures: DataFrame, ads: DataFrame, campaigns: DataFrame
+) -> DataFrame:
+    """Check delivered attributions against the conversion, impression and model they name.
+
+    Returns one row for each attribution: the weight delivered, the weight
+    that the model gives this impression (0 if none, null for a model not
+    known here) and the first objection, or ``ok``. Delivered weights are
+    rounded to four decimals, so differences up to 0.00006 pass.
+    """
+    named = attributions.select("conversion_id").distinct()
+    conv = conversions.join(named, "conversion_id", "left_semi")
+    given = credits(touch_candidates(exposures, ads, campaigns), unique_conversions(conv))
+    asked = attributions.select("conversion_id", "exposure_id").distinct()
+    given = given.join(asked, ["conversion_id", "exposure_id"], "left_semi").drop("campaign_id", "value")
+    c = conv.groupBy("conversion_id").agg(F.first("viewer_id").alias("c_viewer"), F.first("timestamp").alias("c_ts"), F.lit(True).alias("c_known"))
+    shown = exposures.join(asked.select("exposure_id").distinct(), "exposure_id", "left_semi")
+    e = shown.groupBy("exposure_id").agg(F.first("viewer_id").alias("e_viewer"), F.first("timestamp").alias("e_ts"), F.lit(True).alias("e_known"))
+    rows = attributions.join(c, "conversion_id", "left").join(e, "exposure_id", "left").join(given, ["conversion_id", "exposure_id"], "left")
+    expected = F.lit(None).cast("double")
+    for m in MODELS:
+        expected = F.when(F.col("attribution_model") == m, F.coalesce(m, F.lit(0.0))).otherwise(expected)
+    rows = rows.withColumn("expected_weight", expected)
+    same_viewer = F.coalesce(F.col("c_viewer") == F.col("e_viewer"), F.lit(False))
+    in_time = F.coalesce(F.col("e_ts") <= F.col("c_ts"), F.lit(False))
+    close = F.coalesce(F.abs(F.col("attribution_weight") - F.col("expected_weight")) <= 0.00006, F.lit(False))
+    verdict = (
+        F.when(F.col("expected_weight").isNull(), "unknown_model")
+        .when(F.col("c_known").isNull(), "unknown_conversion")
+        .when(F.col("e_known").isNull(), "unknown_exposure")
+        .when(~same_viewer, "other_viewer")
+        .when(~in_time, "after_conversion")
+        .when(F.col("expected_weight") == 0, "no_credit")
+        .when(~close, "wrong_weight")
+        .otherwise("ok")
     )
-    cols = [f"{m}_{k}" for m in MODELS for k in ("conversions", "value")]
-    return pivoted.fillna(0.0, cols).select("campaign_id", *[F.col(c).cast("double").alias(c) for c in cols])
+    return rows.select("attribution_id", "attribution_weight", "expected_weight", verdict.alias("verdict"))
 
 
 def viewer_journeys(touches: DataFrame, conv: DataFrame) -> DataFrame:

@@ -43,6 +43,12 @@ def unique_exposures(exposures: DataFrame, columns: tuple[str, ...] | list[str]
     return exposures.select(*cols).repartition("exposure_id").distinct()
 
 
+def _chosen_exposures(exposures: DataFrame, columns: tuple[str, ...] | list[str], repeats: bool) -> DataFrame:
+    if repeats:
+        return exposures.select(*dict.fromkeys(["exposure_id", *columns]))
+    return unique_exposures(exposures, columns)
+
+
 def exposures_with_year(exposures: DataFrame) -> DataFrame:
     """Every exposure row, repeats included, plus the calendar year it was shown."""
     return exposures.withColumn("exposure_year", F.year("timestamp"))
@@ -92,18 +98,21 @@ def campaign_raw(
     ads: DataFrame,
     campaigns: DataFrame,
     columns: tuple[str, ...] | list[str] = CAMPAIGN_RAW_COLUMNS,
+    repeats: bool = False,
 ) -> DataFrame:
     """The wide fact table: one row per distinct exposure whose viewer, ad and campaign exist.
 
     ``columns`` selects a subset of the sixteen columns; only the inputs
-    those columns need are read and shuffled.
+    those columns need are read and shuffled. With ``repeats``, re-delivered
+    impressions stay: that saves a shuffle of all of them where copies cannot
+    change the result, as in distinct counts, minima and maxima.
     """
     wanted = list(columns)
     exp_cols = ["ad_id", "viewer_id"]
     for out, src in (("exposure_timestamp", "timestamp"), ("device_type", "device_type"), ("content", "content")):
         if out in wanted:
             exp_cols.append(src)
-    e = unique_exposures(exposures, exp_cols)
+    e = _chosen_exposures(exposures, exp_cols, repeats)
     # Dimension keys are compared as strings; the casts vanish when keys already are strings.
     v = viewers.select(F.col("viewer_id").cast("string").alias("viewer_id"), *[c for c in VIEWER_FIELDS if c in wanted])
     ac = ad_campaigns(

@@ -198,19 +198,43 @@ def approx_daily_reach(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def advertiser_kpis(raw: DataFrame) -> DataFrame:
-    """Per advertiser: campaigns, impressions, reach deduplicated across its campaigns, budget summed once per campaign."""
-    per_campaign = raw.groupBy("advertiser", "campaign_id").agg(
-        F.count(F.lit(1)).alias("n"), F.max("budget").alias("budget")
-    )
-    totals = per_campaign.groupBy("advertiser").agg(
-        F.count(F.lit(1)).alias("campaigns"),
-        F.sum("n").alias("total_exposures"),
-        F.sum("budget").alias("total_budget"),
+    """Per advertiser: campaigns, impressions, reach deduplicated across its campaigns, budget summed once per campaign.
+
+    One aggregation groups the counted (campaign, viewer) pairs both by
+    campaign and by viewer, and the second one adds up each kind.
+    """
+    pairs = raw.groupBy("advertiser", "campaign_id", "viewer_id").agg(F.count("*").alias("n"), F.max("budget").alias("budget"))
+    both = pairs.groupingSets(
+        [["advertiser", "campaign_id"], ["advertiser", "viewer_id"]], "advertiser", "campaign_id", "viewer_id"
+    ).agg(F.sum("n").alias("n"), F.max("budget").alias("budget"), F.grouping("viewer_id").alias("by_campaign"))
+    by_campaign = F.col("by_campaign") == 1
+    return both.groupBy("advertiser").agg(
+        F.count_if(by_campaign).alias("campaigns"),
+        F.sum(F.when(by_campaign, F.col("n"))).alias("total_exposures"),
+        F.count_if(~by_campaign).alias("total_viewers"),
+        F.sum(F.when(by_campaign, F.col("budget"))).alias("total_budget"),
     )
-    reach = raw.groupBy("advertiser").agg(F.countDistinct("viewer_id").alias("total_viewers"))
-    joined = totals.join(reach, totals["advertiser"].eqNullSafe(reach["advertiser"]))
-    return joined.select(
-        totals["advertiser"], "campaigns", "total_exposures", "total_viewers", "total_budget"
+
+
+def advertiser_audience_overlap(raw: DataFrame) -> DataFrame:
+    """Shared viewers and Jaccard index of every two advertisers, over all their campaigns.
+
+    A viewer counts once for an advertiser, and only viewers of two or more
+    advertisers enter the join.
+    """
+    seen = raw.where("advertiser is not null").select("advertiser", "viewer_id").distinct()
+    reach = seen.groupBy("advertiser").agg(F.count("*").alias("viewers"))
+    several = seen.groupBy("viewer_id").agg(F.count("*").alias("k")).where("k >= 2").select("viewer_id")
+    candidates = seen.join(several, "viewer_id", "left_semi")
+    a = candidates.withColumnRenamed("advertiser", "advertiser_a")
+    b = candidates.withColumnRenamed("advertiser", "advertiser_b")
+    pairs = a.join(b, "viewer_id").where("advertiser_a < advertiser_b")
+    shared = pairs.groupBy("advertiser_a", "advertiser_b").agg(F.count("*").alias("shared_viewers"))
+    for side in "ab":
+        shared = shared.join(reach.toDF(f"advertiser_{side}", f"viewers_{side}"), f"advertiser_{side}")
+    either = F.col("viewers_a") + F.col("viewers_b") - F.col("shared_viewers")
+    return shared.select(
+        "advertiser_a", "advertiser_b", "shared_viewers", "viewers_a", "viewers_b", (F.col("shared_viewers") / either).alias("jaccard")
     )
 
 
@@ -229,18 +253,20 @@ def campaign_frequency(raw: DataFrame) -> DataFrame:
 
 
 def campaign_cumulative_reach(raw: DataFrame) -> DataFrame:
-    """Viewers first reached per campaign and day, and the running distinct reach."""
-    dated = raw.where(F.col("exposure_timestamp").isNotNull()).select(
+    """Viewers first reached per campaign and day, and the running distinct reach.
+
+    Each viewer's days are kept once; the first of them is the day on which
+    the viewer is new.
+    """
+    days = raw.where(F.col("exposure_timestamp").isNotNull()).select(
         "campaign_id", "viewer_id", F.to_date("exposure_timestamp").alias("day")
+    ).distinct()
+    first = F.min("day").over(Window.partitionBy("campaign_id", "viewer_id"))
+    new = days.withColumn("is_new", F.col("day") == first).groupBy("campaign_id", "day").agg(
+        F.count_if("is_new").alias("new_viewers")
     )
-    first_day = dated.groupBy("campaign_id", "viewer_id").agg(F.min("day").alias("day"))
-    new = first_day.groupBy("campaign_id", "day").agg(F.count(F.lit(1)).alias("new_viewers"))
-    days = dated.select("campaign_id", "day").distinct()
-    joined = days.join(new, ["campaign_id", "day"], "left").fillna(0, ["new_viewers"])
     running = Window.partitionBy("campaign_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return joined.select(
-        "campaign_id", "day", "new_viewers", F.sum("new_viewers").over(running).alias("cumulative_reach")
-    )
+    return new.withColumn("cumulative_reach", F.sum("new_viewers").over(running))
 
 
 def kpis_by_device(raw: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Read-only campaign reports: each reads the raw files and returns a DataFrame.
+"""Campaign reports: each reads the raw files and returns a DataFrame.
 
 campaign_raw is computed with only the columns a report needs, so the scans
 read (and the shuffles move) just those columns.
@@ -7,15 +7,21 @@ read (and the shuffles move) just those columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from adreach.operators import enrich, kpis
+from adreach.operators import attribution, delivery, enrich, kpis
+from adreach.schemas import CAMPAIGN_RAW_COLUMNS
+from adreach.sources import catalog
 from adreach.sources.files import ad_tables
 
+TRAFFIC_NAMESPACE = "ad_traffic"
 
-def raw(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+
+def raw(spark: SparkSession, source_dir: str, *columns: str, repeats: bool = False) -> DataFrame:
+    """campaign_raw with the given columns; ``repeats`` keeps re-delivered impressions, for results they cannot change."""
     t = ad_tables(spark, source_dir)
     cols = list(dict.fromkeys(["campaign_id", "exposure_id", *columns]))
-    return enrich.campaign_raw(t.exposures, t.viewers, t.ads, t.campaigns, cols)
+    return enrich.campaign_raw(t.exposures, t.viewers, t.ads, t.campaigns, cols, repeats)
 
 
 def exposure_viewers(spark, source_dir):
@@ -38,7 +44,7 @@ def exposures_with_year(spark, source_dir):
 
 
 def campaign_reach(spark, source_dir):
-    return kpis.campaign_reach(raw(spark, source_dir, "viewer_id"))
+    return kpis.campaign_reach(raw(spark, source_dir, "viewer_id", repeats=True))
 
 
 def campaign_impressions(spark, source_dir):
@@ -46,7 +52,7 @@ def campaign_impressions(spark, source_dir):
 
 
 def campaign_budget(spark, source_dir):
-    return kpis.campaign_budget(raw(spark, source_dir, "budget"))
+    return kpis.campaign_budget(raw(spark, source_dir, "budget", repeats=True))
 
 
 def campaign_avg_age(spark, source_dir):
@@ -70,7 +76,7 @@ def kpi_rollup(spark, source_dir):
 
 
 def audience_overlap(spark, source_dir):
-    return kpis.audience_overlap(raw(spark, source_dir, "viewer_id", "advertiser"))
+    return kpis.audience_overlap(raw(spark, source_dir, "viewer_id", "advertiser", repeats=True))
 
 
 def top_campaigns_by_reach(spark, source_dir):
@@ -107,7 +113,7 @@ def campaign_frequency(spark, source_dir):
 
 
 def campaign_cumulative_reach(spark, source_dir):
-    return kpis.campaign_cumulative_reach(raw(spark, source_dir, "viewer_id", "exposure_timestamp"))
+    return kpis.campaign_cumulative_reach(raw(spark, source_dir, "viewer_id", "exposure_timestamp", repeats=True))
 
 
 def kpis_by_device(spark, source_dir):
@@ -120,3 +126,32 @@ def kpis_by_format(spark, source_dir):
 
 def frequency_cap_report(spark, source_dir, cap: int = 3):
     return kpis.frequency_cap_report(raw(spark, source_dir, "viewer_id", "exposure_timestamp"), cap)
+
+
+def advertiser_audience_overlap(spark, source_dir):
+    return kpis.advertiser_audience_overlap(raw(spark, source_dir, "viewer_id", "advertiser", repeats=True))
+
+
+def campaign_pacing(spark, source_dir, tolerance_percent: int = 10):
+    t = ad_tables(spark, source_dir)
+    last_day = t.exposures.agg(F.to_date(F.max("timestamp"))).first()[0]
+    impressions = raw(spark, source_dir, "exposure_timestamp")
+    return delivery.campaign_pacing(impressions, t.campaigns, t.media_plans, last_day, tolerance_percent)
+
+
+def campaign_cost_report(spark, source_dir):
+    t = ad_tables(spark, source_dir)
+    touches = attribution.touch_candidates(t.exposures, t.ads, t.campaigns)
+    credited = attribution.last_touch(touches, attribution.unique_conversions(t.conversions))
+    return delivery.campaign_cost_report(raw(spark, source_dir, "viewer_id"), t.campaigns, t.media_plans, credited)
+
+
+def invalid_traffic_filter(spark, source_dir, daily_limit: int = 50, namespace: str = TRAFFIC_NAMESPACE):
+    """Store the impressions once, marked, with a view of the valid and one of the invalid ones; report per campaign."""
+    t = ad_tables(spark, source_dir)
+    marked = delivery.mark_invalid_traffic(enrich.campaign_raw(t.exposures, t.viewers, t.ads, t.campaigns), daily_limit)
+    stored = catalog.replace_table(marked, namespace, "impressions_checked", partition_by=("is_invalid",))
+    columns = list(CAMPAIGN_RAW_COLUMNS)
+    catalog.replace_view(spark, namespace, "impressions_valid", "impressions_checked", columns, "NOT is_invalid")
+    catalog.replace_view(spark, namespace, "impressions_invalid", "impressions_checked", columns, "is_invalid")
+    return delivery.invalid_traffic_report(stored)

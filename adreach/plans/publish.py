@@ -20,7 +20,7 @@ from adreach.functions.share_filters import filter_sql, slice_predicate
 from adreach.operators import sharing
 from adreach.plans import warehouse
 from adreach.plans.warehouse import DEFAULT_NAMESPACE
-from adreach.session import run_dir
+from adreach.session import checkpoint_root, new_run_id
 from adreach.sources import catalog
 from adreach.sources.files import read_table
 
@@ -35,6 +35,10 @@ class NotGranted(PermissionError):
     """The recipient holds no grant of a share containing the dataset."""
 
 
+class NoHistory(PermissionError):
+    """The dataset is shared without history: neither earlier versions nor a stream may be read."""
+
+
 def _union(spark: SparkSession, parts: list[DataFrame], schema: str) -> DataFrame:
     """Union of per-dataset results; an empty result keeps its columns."""
     return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
@@ -65,6 +69,28 @@ def entitlements(spark: SparkSession, source_dir: str) -> DataFrame:
     return sharing.recipient_entitlements(grants, datasets(spark, source_dir))
 
 
+def granted_entries(spark: SparkSession, source_dir: str, recipient: str, name: str) -> list:
+    """The datasets called ``name`` in shares granted to the recipient, in the order of the shares' names.
+
+    Tables of a shared schema are listed from the catalog now, so one that was
+    added after the grant counts as well.
+    """
+    grants = read_table(spark, source_dir, "share_grants").where(F.col("recipient") == recipient).select("share").distinct()
+    named = datasets(spark, source_dir, from_catalog=True).where(F.col("dataset") == name.lower()).where("source is not null")
+    found = named.join(grants, "share").orderBy("share").collect()
+    if not found:
+        raise NotGranted(f"{recipient!r} has no grant of a share holding {name!r}")
+    return found
+
+
+def with_history(entries: list):
+    """The first of some dataset entries that is shared with history."""
+    for entry in entries:
+        if entry["with_history"]:
+            return entry
+    raise NoHistory("the dataset is shared without history")
+
+
 def publish_view(spark: SparkSession, share: str, dataset: str, source: str, filters, namespace: str) -> str:
     """Create or replace the view of one dataset; returns its qualified name."""
     view_ns = share_namespace(share)
@@ -122,13 +148,8 @@ def read_as_recipient(
     The recipient's filter is ANDed after the published one, so it can only
     narrow the slice.
     """
-    ents = entitlements(spark, source_dir).where(
-        (F.col("recipient") == recipient) & (F.col("dataset") == name.lower())
-    )
-    granted = ents.select("share").distinct().orderBy("share").collect()
-    if not granted:
-        raise NotGranted(f"{recipient!r} has no grant of a share holding {name!r}")
-    df = open_dataset(spark, source_dir, granted[0]["share"], name, namespace)
+    r = granted_entries(spark, source_dir, recipient, name)[0]
+    df = spark.table(publish_view(spark, r["share"], r["dataset"], r["source"], r["filters"], namespace))
     return df.where(F.expr(row_filter)) if row_filter else df
 
 
@@ -170,19 +191,23 @@ def fanout(raw: DataFrame, ents: DataFrame) -> DataFrame:
 def export_recipient_datasets(
     spark: SparkSession, source_dir: str, export_root: str, namespace: str = DEFAULT_NAMESPACE
 ) -> DataFrame:
-    """Write each recipient's datasets as Parquet under ``<export_root>/<recipient>/<dataset>``.
+    """Write each recipient's datasets as Parquet under ``<export_root>/<recipient>/<share>/<dataset>``.
 
-    A rerun into the same root replaces each folder's files. Returns
-    (recipient, share, dataset, row_count) counted from the written files.
+    Each run writes a folder ``run=<id>`` of its own there, and the newest one
+    holds the dataset: :func:`newest_export` finds it. So a recipient never
+    sees half an export, and nothing that lies below the root is deleted.
+    Returns (recipient, share, dataset, row_count) counted from the written
+    files.
     """
+    run = new_run_id()
     ds = datasets(spark, source_dir, from_catalog=True)
     grants = read_table(spark, source_dir, "share_grants").select("recipient", "share").distinct()
     rows = grants.join(ds, "share").where(F.col("source").isNotNull()).collect()
     parts = []
     for r in rows:
         view = publish_view(spark, r["share"], r["dataset"], r["source"], r["filters"], namespace)
-        folder = os.path.join(export_root, r["recipient"], r["dataset"])
-        spark.table(view).write.mode("overwrite").parquet(folder)
+        folder = os.path.join(export_root, r["recipient"], r["share"], r["dataset"], f"run={run}")
+        spark.table(view).write.parquet(folder)
         parts.append(
             spark.read.parquet(folder).agg(F.count(F.lit(1)).alias("row_count")).select(
                 F.lit(r["recipient"]).alias("recipient"),
@@ -194,6 +219,15 @@ def export_recipient_datasets(
     return _union(spark, parts, "recipient string, share string, dataset string, row_count bigint")
 
 
+def newest_export(spark: SparkSession, export_root: str, recipient: str, share: str, dataset: str) -> str:
+    """The folder of the last finished export of a dataset."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(os.path.join(export_root, recipient, share, dataset))
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    runs = [s.getPath() for s in files.listStatus(folder) if files.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
+    return max(p.toString() for p in runs)
+
+
 # Query entry points: (spark, source_dir) -> DataFrame.
 
 RAW_SLICE_SHARE = "kpi_open"
@@ -213,7 +247,7 @@ def publish_shares_job(spark, source_dir):
 
 
 def share_table_job(spark, source_dir):
-    warehouse.ensure_base_tables(spark, source_dir)
+    warehouse.ensure_base_tables(spark, source_dir, names=("viewers",))
     return open_dataset(spark, source_dir, "kpi_open", "viewers")
 
 
@@ -280,7 +314,9 @@ def recipient_filtered_read_job(
     return read_as_recipient(spark, source_dir, recipient, name, row_filter)
 
 
-def recipient_export_job(spark, source_dir):
+def recipient_export_job(spark, source_dir, export_root: str | None = None):
+    """Export to ``export_root``, by default the folder ``adreach/exports`` of the shared work folder."""
     warehouse.ensure_ad_schema(spark, source_dir)
-    return export_recipient_datasets(spark, source_dir, run_dir(spark, "recipient_export"))
+    root = export_root or os.path.join(checkpoint_root(spark), "adreach", "exports")
+    return export_recipient_datasets(spark, source_dir, root)
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adreach.operators import attribution as attr
 from adreach.operators import quality
@@ -14,9 +13,9 @@ from adreach.sources.files import ad_tables
 QUALITY_NAMESPACE = "ad_quality"
 
 
-def _inputs(spark: SparkSession, source_dir: str):
+def _inputs(spark: SparkSession, source_dir: str, repeats: bool = False):
     t = ad_tables(spark, source_dir)
-    return attr.touch_candidates(t.exposures, t.ads, t.campaigns), attr.unique_conversions(t.conversions)
+    return attr.touch_candidates(t.exposures, t.ads, t.campaigns, repeats), attr.unique_conversions(t.conversions)
 
 
 def last_touch_attribution(spark, source_dir):
@@ -24,7 +23,7 @@ def last_touch_attribution(spark, source_dir):
 
 
 def first_touch_attribution(spark, source_dir):
-    return attr.first_touch(*_inputs(spark, source_dir))
+    return attr.first_touch(*_inputs(spark, source_dir, repeats=True))
 
 
 def linear_attribution(spark, source_dir):
@@ -53,7 +52,7 @@ def attributed_value_by_campaign(spark, source_dir):
 
 
 def campaign_conversion_rate(spark, source_dir):
-    r = raw(spark, source_dir, "viewer_id", "exposure_timestamp")
+    r = raw(spark, source_dir, "viewer_id", "exposure_timestamp", repeats=True)
     return attr.campaign_conversion_rate(r, ad_tables(spark, source_dir).conversions)
 
 
@@ -67,16 +66,19 @@ def device_conversion_mix(spark, source_dir):
 
 
 def validate_exposures(spark: SparkSession, source_dir: str, namespace: str = QUALITY_NAMESPACE) -> DataFrame:
-    """Split impressions into a clean table and a quarantine table with reasons; return the verdicts."""
+    """Split impressions into a clean table and a quarantine table with reasons; return the verdicts.
+
+    The checked impressions are stored once, apart by verdict; both tables are views of their part.
+    """
     t = ad_tables(spark, source_dir)
     checked = catalog.replace_table(
-        quality.validate_exposures(t.exposures, t.viewers, t.ads, t.campaigns), namespace, "exposure_checks"
+        quality.validate_exposures(t.exposures, t.viewers, t.ads, t.campaigns), namespace, "exposure_checks",
+        partition_by=("is_valid",),
     )
     columns = t.exposures.columns
-    catalog.replace_table(checked.where("is_valid").select(*columns), namespace, "exposures_clean")
-    catalog.replace_table(
-        checked.where(~F.col("is_valid")).select(*columns, "copies", "reasons"), namespace, "exposures_quarantine"
-    )
+    catalog.replace_view(spark, namespace, "exposures_clean", "exposure_checks", columns, "is_valid")
+    rejected = [*columns, "copies", "reasons"]
+    catalog.replace_view(spark, namespace, "exposures_quarantine", "exposure_checks", rejected, "NOT is_valid")
     return checked.select("exposure_id", "copies", "reasons", "is_valid")
 
 
@@ -109,4 +111,9 @@ def markov_chain_attribution(spark, source_dir):
 
 def attribution_coverage(spark, source_dir):
     t = ad_tables(spark, source_dir)
-    return attr.attribution_coverage(attr.touch_candidates(t.exposures, t.ads, t.campaigns), t.conversions)
+    return attr.attribution_coverage(attr.touch_candidates(t.exposures, t.ads, t.campaigns, repeats=True), t.conversions)
+
+
+def attribution_audit(spark, source_dir):
+    t = ad_tables(spark, source_dir)
+    return attr.attribution_audit(t.attributions, t.conversions, t.exposures, t.ads, t.campaigns)

@@ -8,7 +8,7 @@ namespace (default ``ad_analytics``), replacing earlier contents.
 from __future__ import annotations
 
 import hashlib
-
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,9 +115,21 @@ def _fresh(spark: SparkSession, namespace: str, name: str, lineage: str) -> bool
     return catalog.table_property(spark, namespace, name, LINEAGE_PROPERTY) == lineage
 
 
-def ensure_base_tables(spark: SparkSession, source_dir: str, namespace: str = DEFAULT_NAMESPACE) -> None:
-    """The six base tables, loaded with schema checks unless already stored from the same files."""
-    for name in BASE_TABLES:
+def ensure_folder(
+    spark: SparkSession, source_dir: str, namespace: str, name: str, build: Callable[[], str], rebuild: bool = False
+) -> str:
+    """A folder that ``build`` makes from the raw tables, built unless the catalog knows one of the same inputs."""
+    lineage = f"{name}|" + source_fingerprint(spark, source_dir, RAW_INPUTS)
+    if rebuild or not _fresh(spark, namespace, name, lineage):
+        catalog.record_folder(spark, namespace, name, build(), {LINEAGE_PROPERTY: lineage})
+    return catalog.stored_location(spark, namespace, name)
+
+
+def ensure_base_tables(
+    spark: SparkSession, source_dir: str, namespace: str = DEFAULT_NAMESPACE, names: Iterable[str] = BASE_TABLES
+) -> None:
+    """The base tables, loaded with schema checks unless already stored from the same files."""
+    for name in names:
         lineage = "base|" + source_fingerprint(spark, source_dir, [name])
         if not _fresh(spark, namespace, name, lineage):
             df = read_table(spark, source_dir, name, validate=True)

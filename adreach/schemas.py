@@ -105,6 +105,15 @@ SHARE_GRANTS = T.StructType(
 # The six raw ad tables, in the order they are loaded (parents first).
 BASE_TABLES = ("campaigns", "ads", "viewers", "exposures", "conversions", "attributions")
 
+MEDIA_PLANS = T.StructType(
+    [
+        T.StructField("plan_id", L),
+        T.StructField("campaign_id", S),
+        T.StructField("currency", S),
+        T.StructField("impression_goal", L),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "campaigns": CAMPAIGNS,
     "ads": ADS,
@@ -114,6 +123,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "attributions": ATTRIBUTIONS,
     "share_actions": SHARE_ACTIONS,
     "share_grants": SHARE_GRANTS,
+    "media_plans": MEDIA_PLANS,
 }
 
 # campaign_raw: one enriched impression per row, in logical column order.
@@ -138,6 +148,15 @@ CAMPAIGN_RAW_COLUMNS = (
 
 CAMPAIGN_RAW_PARTITIONED_COLUMNS = CAMPAIGN_RAW_COLUMNS + ("exposure_year",)
 
+
+def campaign_raw_partitioned_schema() -> T.StructType:
+    types = {
+        "exposure_timestamp": TS, "age": L, "ad_duration": L, "campaign_start_date": TS, "campaign_end_date": TS,
+        "budget": L, "exposure_year": T.IntegerType(),
+    }
+    return T.StructType([T.StructField(c, types.get(c, S)) for c in CAMPAIGN_RAW_PARTITIONED_COLUMNS])
+
+
 CAMPAIGN_KPI_COLUMNS = (
     "campaign_id",
     "total_viewers",

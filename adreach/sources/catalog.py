@@ -93,6 +93,24 @@ def replace_table(
     return spark.table(qualified(namespace, name))
 
 
+def replace_view(spark: SparkSession, namespace: str, name: str, table: str, columns: list[str], condition: str) -> None:
+    """Show some rows of a stored table under a name of their own, without a copy."""
+    listed = ", ".join(quote(c) for c in columns)
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {qualified(namespace, name)} AS SELECT {listed} FROM {qualified(namespace, table)} WHERE {condition}"
+    )
+
+
+def record_folder(spark: SparkSession, namespace: str, name: str, location: str, properties: dict[str, str]) -> None:
+    """Note a folder that is no table of its own, such as a store of versions, under a catalog name."""
+    ensure_namespace(spark, namespace)
+    props = {LOCATION_PROPERTY: location, **properties}
+    listed = ", ".join(f"{sql_string(k)} = {sql_string(v)}" for k, v in props.items())
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {qualified(namespace, name)} TBLPROPERTIES ({listed}) AS SELECT {sql_string(location)} AS folder"
+    )
+
+
 def stored_location(spark: SparkSession, namespace: str, name: str) -> str:
     """The folder holding the current version of a stored table."""
     rows = spark.sql(f"SHOW TBLPROPERTIES {qualified(namespace, name)} ({sql_string(LOCATION_PROPERTY)})").collect()

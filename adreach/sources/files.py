@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -40,6 +41,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str, validate: bool = F
     return spark.read.schema(declared).parquet(path)
 
 
+def read_if_present(spark: SparkSession, schema: T.StructType, folder: str) -> DataFrame:
+    """Rows of a partitioned Parquet folder, or none while nothing has been written there. Other errors are raised."""
+    try:
+        return spark.read.schema(schema).option("basePath", folder).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def from_local(spark: SparkSession, data, name: str) -> DataFrame:
     """Ingest a small local frame (pandas or a list of tuples) as ``name`` with its declared schema.
 

@@ -5,7 +5,7 @@ import os
 
 import duckdb
 
-TABLES = ("campaigns", "ads", "viewers", "exposures", "conversions", "attributions", "share_actions", "share_grants")
+TABLES = ("campaigns", "ads", "viewers", "exposures", "conversions", "attributions", "share_actions", "share_grants", "media_plans")
 
 
 def data_dir(name: str) -> str:

@@ -133,12 +133,29 @@ def test_export_writes_one_folder_per_recipient_and_dataset(built, scratch_dir):
     first = {(r["recipient"], r["dataset"]): r["row_count"] for r in publish.export_recipient_datasets(spark, SF, root).collect()}
     again = {(r["recipient"], r["dataset"]): r["row_count"] for r in publish.export_recipient_datasets(spark, SF, root).collect()}
     assert first == again
-    folder = os.path.join(root, "agency_blue", "raw_camp032_all")
+    runs = os.path.join(root, "agency_blue", "agency_share", "raw_camp032_all")
+    folder = publish.newest_export(spark, root, "agency_blue", "agency_share", "raw_camp032_all")
+    assert os.path.basename(folder) == max(os.listdir(runs)) and len(os.listdir(runs)) == 2
     back = spark.read.parquet(folder)
     assert back.count() == first[("agency_blue", "raw_camp032_all")]
     assert tuple(back.columns) == schemas.CAMPAIGN_RAW_PARTITIONED_COLUMNS
 
 
+def test_recipients_read_tables_added_after_the_grant(built):
+    catalog.replace_table(built.range(3).toDF("n"), "ad_analytics", "late_table")
+    recipient = read_table(built, SF, "share_grants").where("share = 'kpi_partner'").first()["recipient"]
+    assert publish.read_as_recipient(built, SF, recipient, "late_table").count() == 3
+    built.sql("DROP VIEW ad_analytics.late_table")
+
+
+def test_published_views_survive_later_builds(built):
+    view = publish.open_dataset(built, SF, "kpi_open", "campaign_raw_camp032_2024")
+    before = view.count()
+    warehouse.campaign_raw_job(built, SF)
+    warehouse.campaign_kpis_job(built, SF)
+    assert built.table("share_kpi_open.campaign_raw_camp032_2024").count() == before > 0
+
+
 def test_load_rejects_a_drifted_file(spark, scratch_dir):
     bad = os.path.join(scratch_dir, "drift")
     os.makedirs(bad, exist_ok=True)
