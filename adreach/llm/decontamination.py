@@ -37,7 +37,7 @@ def with_anchors(windows: DataFrame) -> DataFrame:
     return anchored.select("window", "items", "anchor.word", "anchor.offset")
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10, broadcast_windows: int = BROADCAST_WINDOWS) -> DataFrame:
     """Report which documents contain which benchmark items, word for word.
 
     Words are runs of letters, digits and non-ASCII characters, with A-Z in
@@ -49,12 +49,16 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> Dat
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), plain_words(F.col("text")).alias("words"))
     anchors = stored(with_anchors(benchmark_windows(benchmark, width)), "benchmark_anchors")
-    if anchors.count() <= BROADCAST_WINDOWS:
+    places = texts.select("doc_id", "text_hash", "words", F.posexplode("words").alias("at", "word"), F.lit(0).alias("from"))
+    if anchors.count() <= broadcast_windows:
         anchors = F.broadcast(anchors)
-    places = texts.select("doc_id", "text_hash", "words", F.posexplode("words").alias("at", "word"))
+    else:
+        # Words are shuffled then, each with its neighbours only: a window around it reaches no further.
+        near = F.greatest(F.col("at") - (width - 1), F.lit(0))
+        places = places.select("doc_id", "text_hash", F.slice("words", near + 1, 2 * width - 1).alias("words"), "at", "word", near.alias("from"))
     start, length = F.col("at") - F.col("offset"), F.size("window")
-    inside = (start >= 0) & (start + length <= F.size("words"))
-    same = F.slice("words", F.greatest(start, F.lit(0)) + 1, length) == F.col("window")
+    inside = (start >= 0) & (start - F.col("from") + length <= F.size("words"))
+    same = F.slice("words", F.greatest(start - F.col("from"), F.lit(0)) + 1, length) == F.col("window")
     found = places.join(anchors, "word").where(inside & same)
     by_text = found.groupBy("doc_id", "text_hash").agg(
         F.array_sort(F.collect_set(F.struct(start.alias("s"), (start + length).alias("e")))).alias("spans"),

@@ -39,6 +39,8 @@ def test_hits_equal_a_search_at_every_place(spark):
     want = sorted((str(i), *plain(t, items, 4)) for i, t, _, _ in rows)
     assert sorted((str(r.doc_id), r.n_words, r.n_hit, r.items) for r in found) == want
     assert all(r.n_items == len(r["items"]) for r in found)
+    shuffled = decontamination.contamination(docs, benchmark, width=4, broadcast_windows=0).collect()
+    assert sorted(map(str, shuffled)) == sorted(map(str, found))
     kept = decontamination.without_contaminated(docs, benchmark, width=4)
     assert kept.columns == docs.columns
     assert kept.count() == sum(n == 0 for _, _, n, _ in want)
