@@ -93,11 +93,17 @@ def replace_table(
     return spark.table(qualified(namespace, name))
 
 
-def replace_view(spark: SparkSession, namespace: str, name: str, table: str, columns: list[str], condition: str) -> None:
-    """Show some rows of a stored table under a name of their own, without a copy."""
+def replace_view(
+    spark: SparkSession, namespace: str, name: str, table: str, columns: list[str], condition: str, table_namespace: str | None = None
+) -> None:
+    """Show some rows of a stored table under a name of their own, without a copy.
+
+    The table is in the view's namespace unless ``table_namespace`` names another.
+    """
     listed = ", ".join(quote(c) for c in columns)
     spark.sql(
-        f"CREATE OR REPLACE VIEW {qualified(namespace, name)} AS SELECT {listed} FROM {qualified(namespace, table)} WHERE {condition}"
+        f"CREATE OR REPLACE VIEW {qualified(namespace, name)} AS SELECT {listed} "
+        f"FROM {qualified(table_namespace or namespace, table)} WHERE {condition}"
     )
 
 
