@@ -14,25 +14,33 @@ from adreach.llm.storage import read
 
 #: Phrases that name a licence wherever their words stand together.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
-#: Usual notices, with the key phrase that each must hold to count.
+_GPL_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+    "License as published by the Free Software Foundation, either version {}"
+)
+#: Usual notices as they are published, with the phrases that each must hold to count.
 NOTICES = {
-    "gpl-3": ("This work is licensed under the GNU General Public License, version 3.", "gnu general public license"),
+    "gpl-3": ("This work is licensed under the GNU General Public License, version 3.", ("gnu general public license", "version 3")),
+    "gpl-3-notice": (_GPL_HEADER.format(3), ("gnu general public license", "version 3")),
+    "gpl-2-notice": (_GPL_HEADER.format(2), ("gnu general public license", "version 2")),
     "mit-notice": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files, to deal in the Software without restriction",
-        "permission is hereby granted free of charge",
+        'documentation files (the "Software"), to deal in the Software without restriction',
+        ("permission is hereby granted free of charge",),
     ),
     "apache-2-notice": (
-        "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License.",
-        "except in compliance with the license",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+        "with the License.",
+        ("except in compliance with the license",),
     ),
     "bsd": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
-        "redistribution and use in source and binary forms",
+        ("redistribution and use in source and binary forms",),
     ),
-    "cc-by-sa": ("This work is licensed under a Creative Commons Attribution ShareAlike license.", "attribution sharealike"),
+    "cc-by-sa": ("This work is licensed under a Creative Commons Attribution ShareAlike license.", ("attribution sharealike",)),
 }
+LEAST = 0.8  # share of a notice's words that a text must hold in order
 #: ASCII letters in lower case and digits; all others of ASCII as spaces.
 ALNUM = bytes(ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
 
@@ -42,25 +50,45 @@ def plain_words(text: bytes | str | None) -> list[bytes]:
     return data.translate(ALNUM).split()
 
 
-class Templates:
-    """Phrases and notices with postings from their words to (template, position)."""
+def _find(words: list[bytes], phrase: list[bytes]) -> int:
+    """The first place of a phrase, or -1."""
+    return next((i for i in range(len(words) - len(phrase) + 1) if words[i : i + len(phrase)] == phrase), -1)
 
-    def __init__(self, phrases: dict[str, str] = PHRASES, notices: dict[str, tuple[str, str]] = NOTICES):
-        exact = [(label, plain_words(p), plain_words(p), 1.0, True) for p, label in phrases.items()]
-        loose = [(label, plain_words(t), plain_words(key), 0.8, False) for label, (t, key) in notices.items()]
-        self.all = exact + loose  # label, words, key phrase, least share of matching words, base phrase
-        self.words = {w for _, words, *_ in self.all for w in words}
 
-    def postings(self, rarity: dict[bytes, float], anchors: int = 3) -> dict[bytes, list[tuple[int, int]]]:
-        """Where the rarest words stand: the rarest one of a phrase, and the ``anchors`` rarest of a notice's key phrase."""
+class Templates:
+    """Phrases and notices with postings from a rare word of each to (template, position in its key phrase)."""
+
+    def __init__(self, phrases: dict[str, str] = PHRASES, notices: dict[str, tuple[str, tuple[str, ...]]] = NOTICES):
+        exact = [(label, plain_words(p), [plain_words(p)], True) for p, label in phrases.items()]
+        loose = [(label, plain_words(t), [plain_words(k) for k in keys], False) for label, (t, keys) in notices.items()]
+        self.all = exact + loose  # label, words, key phrases, base phrase
+        self.words = {w for _, _, keys, _ in self.all for w in keys[0]}
+        self.key_at = [_find(words, keys[0]) for _, words, keys, _ in self.all]
+        self.places = []  # for each template, the places of every word as bits
+        for _, words, *_ in self.all:
+            bits: dict[bytes, int] = {}
+            for i, w in enumerate(words):
+                bits[w] = bits.get(w, 0) | 1 << i
+            self.places.append(bits)
+
+    def postings(self, rarity: dict[bytes, float]) -> dict[bytes, list[tuple[int, int]]]:
+        """Where the rarest word of each template's first key phrase stands in that phrase."""
         found: dict[bytes, list[tuple[int, int]]] = {}
-        for t, (_, words, key, _, exact) in enumerate(self.all):
-            ranked = sorted(set(key), key=lambda w: (-rarity.get(w, 99.0), w))
-            for word in ranked[: 1 if exact else anchors]:
-                for at in (i for i, w in enumerate(words) if w == word):
-                    found.setdefault(word, []).append((t, at))
+        for t, (_, _, keys, _) in enumerate(self.all):
+            word = min(keys[0], key=lambda w: (-rarity.get(w, 99.0), w))
+            found.setdefault(word, []).extend((t, at) for at, w in enumerate(keys[0]) if w == word)
         return found
 
+    def held(self, t: int, part: list[bytes]) -> float:
+        """Share of a template's words that ``part`` holds in the same order, whatever stands between them."""
+        size, places = len(self.all[t][1]), self.places[t]
+        # Longest common subsequence: each zero bit is one more word in common.
+        full = state = (1 << size) - 1
+        for word in part:
+            same = state & places.get(word, 0)
+            state = (state + same | state - same) & full
+        return (size - state.bit_count()) / size
+
 
 def word_rarity(docs: DataFrame, words: set[bytes]) -> dict[bytes, float]:
     """Inverse document frequency (natural logarithm) of the given words over all documents.
@@ -86,26 +114,28 @@ def word_rarity(docs: DataFrame, words: set[bytes]) -> dict[bytes, float]:
 def scan(text: bytes | None, templates: Templates, postings: dict[bytes, list[tuple[int, int]]]) -> tuple:
     """Find the templates of one text: (n_words, base places, other labels, score).
 
-    The text's licence words are looked up from the rarest on; each posting
-    says where its template would begin. Every such place is then compared
-    word for word, and must hold the key phrase.
+    The text's rare licence words say where a key phrase may stand. Around
+    each key phrase of a notice, the words of the notice are then sought in
+    their order, with room for half as many inserted words on either side.
     """
     words = plain_words(text)
     anchors = postings.keys() & set(words)
     if not anchors:
         return len(words), [], set(), 0.0
-    starts = {(t, i - at) for i, w in enumerate(words) if w in anchors for t, at in postings[w]}
+    starts = {(t, i - at) for i, w in enumerate(words) if w in anchors for t, at in postings[w] if i >= at}
     base, labels, score = [], set(), 0.0
     for t, start in starts:
-        label, template, key, least, exact = templates.all[t]
-        part = words[max(start, 0) : max(start + len(template), 0)]
+        label, template, keys, exact = templates.all[t]
+        if words[start : start + len(keys[0])] != keys[0]:
+            continue
         if exact:
-            if start >= 0 and part == template:
-                base.append((start, label))
-                score = 1.0
+            base.append((start, label))
+            score = 1.0
             continue
-        same = sum(a == b for a, b in zip(template[max(-start, 0) :], part)) / len(template)
-        if same >= least and any(part[i : i + len(key)] == key for i in range(len(part) - len(key) + 1)):
+        begin, room = start - templates.key_at[t], len(template) // 2
+        part = words[max(begin - room, 0) : begin + len(template) + room]
+        same = templates.held(t, part)
+        if same >= LEAST and all(_find(part, key) >= 0 for key in keys):
             labels.add(label)
             score = max(score, same)
     return len(words), base, labels, score

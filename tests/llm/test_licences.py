@@ -30,5 +30,31 @@ def test_phrases_and_notices(spark):
         assert label in next(r.labels for r in found if r.doc_id == i).split(",")
 
 
+def test_published_notices(spark):
+    gpl = """
+     *  This file is part of Tool.  Tool is free software: you can redistribute it and/or modify
+     *  it under the terms of the GNU General Public License as published by
+     *  the Free Software Foundation, either version 3 of the License, or
+     *  (at your option) any later version."""
+    texts = {
+        "mit-notice": """Copyright (c) 2020 A. Author
+
+            Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+            documentation files (the "Software"), to deal in the Software without restriction, including without
+            limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies""",
+        "apache-2,apache-2-notice": """# Licensed under the Apache License, Version 2.0 (the "License");
+            # you may not use this file except in compliance with the License.
+            # You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0""",
+        "gpl-3-notice": gpl,
+        "gpl-2-notice": gpl.replace("version 3", "version 2"),
+        "": gpl.replace("GNU General", "GNU Lesser General"),
+    }
+    rows = [(i, f"first words {t} last words", None, None) for i, t in enumerate(texts.values())]
+    # Words put in before and inside a notice do not hide it.
+    rows.append((len(rows), rows[0][1].replace("obtaining", "or any other body lawfully obtaining"), None, None))
+    found = {r.doc_id: r.labels for r in licences.scan_licences(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [found[i] for i in range(len(rows))] == [*texts, "mit-notice"]
+
+
 def test_empty_table(spark):
     assert licences.scan_licences(spark.createDataFrame([], SCHEMA)).count() == 0
