@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import count
 
 import numpy as np
@@ -19,10 +21,11 @@ VOCABULARY = "piece_bpe_32k.model"
 CACHED_WORDS = 1_000_000  # words whose pieces a task remembers before it starts anew
 SYMBOLS = b"#*$%&|<>"
 NOT_COUNTED = bytes(range(0x80, 0xC0)) + b" \t\n\r\x0b\x0c"  # UTF-8 continuation bytes, and white space
+LATIN = b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
 FEATURES = ("chars_per_token", "byte_share", "entropy")
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "n_tokens long, chars_per_token double, byte_share double, entropy double"
+    "n_tokens long, chars_per_token double, byte_share double, entropy double, script string"
 )
 
 
@@ -80,6 +83,23 @@ def _repeated_lines(text: bytes) -> int:
     return sum(n - 1 for line, n in Counter(text.split(b"\n")).items() if n > 1 and line.strip())
 
 
+@lru_cache(100_000)
+def _script_of(letter: str) -> str:
+    """First word of a letter's Unicode name, such as LATIN, CYRILLIC or CJK."""
+    return unicodedata.name(letter, "").split(" ")[0]
+
+
+def _script(text: bytes) -> str:
+    """The script of most letters, or an empty text."""
+    if 2 * (len(text) - len(text.translate(None, LATIN))) > len(text.translate(None, NOT_COUNTED)):
+        return "LATIN"
+    times: Counter = Counter()
+    for c, n in Counter(text.decode("utf-8", "replace")).items():
+        if c.isalpha():
+            times[_script_of(c)] += n
+    return max(sorted(times), key=times.__getitem__, default="")
+
+
 def measure(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     """Add the struct ``m`` of text measures to ``docs``.
 
@@ -88,7 +108,8 @@ def measure(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     vocabulary does inside a sentence. chars_per_token counts code points in
     words, byte_share is the part of tokens that stand for single bytes, and
     entropy is that of the text's tokens in bits. A text without words, or a
-    missing one, has zero counts and null for these three.
+    missing one, has zero counts and null for these three. script is that of
+    most letters.
     """
 
     @F.pandas_udf(MEASURES)
@@ -110,10 +131,11 @@ def _measures(text: bytes, words: np.ndarray, pieces: _Pieces) -> tuple:
     counts = (len(words), chars, len(text) - len(text.translate(None, SYMBOLS)), _repeated_lines(text), _repeated_words(words))
     tokens = pieces.of(words)
     if not len(tokens):
-        return *counts, 0, None, None, None
+        return *counts, 0, None, None, None, ""
     times = np.bincount(tokens)
     share = times[times > 0] / len(tokens)
-    return *counts, len(tokens), chars / len(tokens), float(pieces.is_byte[tokens].mean()), float(-(share * np.log2(share)).sum())
+    entropy = float(-(share * np.log2(share)).sum())
+    return *counts, len(tokens), chars / len(tokens), float(pieces.is_byte[tokens].mean()), entropy, _script(text)
 
 
 def quality_rules(
@@ -126,24 +148,38 @@ def quality_rules(
     ``language`` the rest of the corpus sets a band for each tokeniser
     measure: ``width`` interquartile ranges below the first and above the
     third quartile, with a least range of 0.01. A text outside a band is not
-    kept. Languages with fewer than ``min_docs`` such texts have no bands, and
-    only the base rules hold there. A missing language is one of its own.
+    kept. A missing language is one of its own.
+
+    Where a language has fewer than ``min_docs`` such texts, each of its texts
+    is held against the bands of all texts in its script, and where these are
+    too few as well, against those of the whole corpus. As languages differ
+    more than the texts of one, such a band's least range is a tenth of the
+    third quartile, or 0.05 if that is more.
 
     Returns doc_id, the language column, the measures, base_failed and kept.
     """
     measures = measure(docs, vocabulary).select("doc_id", F.col(language).cast("string").alias("_language"), "m.*")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measures = stored(measures.withColumn("base_failed", failed), "text_measures")
-    quartiles = [F.percentile_approx(f, [0.25, 0.75]).alias(f"_{f}") for f in FEATURES]
-    bands = measures.where("not base_failed").groupBy("_language").agg(F.count("*").alias("_docs"), *quartiles)
+    quartiles = F.struct(*[F.percentile_approx(f, [0.25, 0.75]).alias(f) for f in FEATURES])
+    good = measures.where("not base_failed")
+    own = good.groupBy("_language").agg(F.count("*").alias("docs"), quartiles.alias("q")).alias("own")
+    alike = good.groupBy("script").agg(F.count("*").alias("docs"), quartiles.alias("q")).alias("alike")
+    everything = good.agg(quartiles.alias("q")).alias("everything")
+    checked = measures.alias("a").join(own, F.col("a._language").eqNullSafe(F.col("own._language")), "left")
+    # There are few scripts, and most rows share one: a join by shuffle would bring these into one task.
+    checked = checked.join(F.broadcast(alike), F.col("a.script") == F.col("alike.script"), "left").crossJoin(F.broadcast(everything))
+
+    known = F.coalesce(F.col("own.docs"), F.lit(0)) >= min_docs
+    band = F.when(known, F.col("own.q")).when(F.col("alike.docs") >= min_docs, F.col("alike.q")).otherwise(F.col("everything.q"))
     within = F.lit(True)
     for f in FEATURES:
-        low, high = F.get(f"_{f}", F.lit(0)), F.get(f"_{f}", F.lit(1))
-        reach = width * F.greatest(high - low, F.lit(0.01))
-        within &= F.col(f).between(low - reach, high + reach)
-    checked = measures.alias("a").join(bands.alias("b"), F.col("a._language").eqNullSafe(F.col("b._language")), "left")
-    kept = ~F.col("base_failed") & ((F.coalesce("_docs", F.lit(0)) < min_docs) | within)
-    return checked.select("a.*", kept.alias("kept")).withColumnRenamed("_language", language)
+        low, high = F.get(band[f], F.lit(0)), F.get(band[f], F.lit(1))
+        least = F.when(known, 0.01).otherwise(F.greatest(high / 10, F.lit(0.05)))
+        reach = width * F.greatest(high - low, least)
+        within &= F.col(f"a.{f}").between(low - reach, high + reach)
+    kept = ~F.col("a.base_failed") & within
+    return checked.select("a.*", kept.alias("kept")).drop("script").withColumnRenamed("_language", language)
 
 
 def tokenizer_quality_job(spark: SparkSession, source_dir: str, vocabulary_file: str | None = None) -> DataFrame:

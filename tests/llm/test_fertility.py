@@ -53,5 +53,20 @@ def test_measures_and_verdicts(spark):
     assert found[900].kept == found[0].kept
 
 
+def test_small_languages_are_checked(spark):
+    rng = random.Random(3)
+    english = "the river runs slowly past old houses and bridges where people meet each evening to talk about work".split()
+    italian = "il fiume scorre lento accanto alle vecchie case e ai ponti dove la gente si incontra ogni sera per parlare".split()
+    texts = [(" ".join(rng.choices(english, k=200)), "en") for _ in range(40)]
+    texts += [(" ".join(rng.choices(italian, k=200)), "it") for _ in range(3)]
+    # Made-up texts without meaning: letters that the vocabulary only spells in bytes, and signs.
+    texts += [(" ".join("".join(rng.choices("ꞀꞂꞄꞆꞘꞚꞜꞞ", k=5)) for _ in range(80)), lang) for lang in ("it", "xx")]
+    texts += [(" ".join(chr(0x2FF0 + rng.randrange(12)) * 4 for _ in range(80)), "yy")]
+    rows = [(i, t, lang, "x") for i, (t, lang) in enumerate(texts)]
+    found = {r.doc_id: r for r in fertility.quality_rules(spark.createDataFrame(rows, SCHEMA), open(MODEL, "rb").read()).collect()}
+    assert not any(r.base_failed for r in found.values())
+    assert [found[i].kept for i in range(46)] == [True] * 43 + [False] * 3
+
+
 def test_empty_table(spark):
     assert fertility.quality_rules(spark.createDataFrame([], SCHEMA), open(MODEL, "rb").read()).count() == 0
