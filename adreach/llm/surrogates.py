@@ -28,13 +28,13 @@ KINDS = {
     "ip": r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\d.]*\d)",
     "card": r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)",
     "access_key": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)",
-    "secret": r"(?:password|passwd|token|secret|api_key) {0,2}[=:] {0,2}\"?[^\s\"]{6,}",
+    "secret": r"(?i:password|passwd|token|secret|api_key) {0,2}[=:] {0,2}\"?[^\s\"]{6,}",
     "given_name": rf"(?<!\p{{L}})(?:{_TITLE})\.? {_NAME}(?= {_NAME})",
     "surname": rf"\p{{Lu}}(?<=(?<!\p{{L}})(?:{_TITLE})\.? (?:{_NAME} )?\p{{Lu}})\p{{Ll}}{{1,19}}",
 }
 PATTERN = "|".join(f"(?:{p})" for p in KINDS.values())
 #: What a surrogate keeps: country code, key prefix, name of the secret, form of address.
-KEPT = rf'^(?:\+\d{{1,3}}(?=[ .(-])|AKIA|(?:password|passwd|token|secret|api_key) {{0,2}}[=:] {{0,2}}"?|(?:{_TITLE})\.? )'
+KEPT = rf'^(?:\+\d{{1,3}}(?=[ .(-])|AKIA|(?i:password|passwd|token|secret|api_key) {{0,2}}[=:] {{0,2}}"?|(?:{_TITLE})\.? )'
 
 
 def _kind(value: Column) -> Column:
@@ -101,7 +101,7 @@ def with_surrogates(entities: DataFrame, key: str) -> DataFrame:
             "_digest": _digest(key, kind, F.lower(rest), F.col("attempt")),
             "_shared": _digest(key, F.lit("domain"), F.lower(domain)),
             "_tail": F.concat(F.lit("."), F.substring_index(domain, ".", -1)),
-            "_hex": (kind == "secret") & rest.rlike("^[0-9a-f]+$"),
+            "_hex": (kind == "secret") & rest.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"),
         }
     )
     steps = steps.withColumn("_alike", _alike(F.when(kind == "email", F.substring_index(value, "@", 1)).otherwise(rest), digest, F.col("_hex")))
