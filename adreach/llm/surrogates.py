@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from adreach.llm.storage import read, stored
 
 #: Forms of address, and the given names that may follow them in a surrogate.
-TITLES = {"f": "Mrs|Ms|Miss|Frau|Madame|Señora|Госпожа", "m": "Mr|Herr|Monsieur|Señor|Господин"}
+TITLES = {"f": "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа", "m": "Mr|Herr|Monsieur|Señor|Sr|Господин"}
+#: Other words that a name follows, of whatever gender.
+CUES = "Dr|Prof|Professor|Doctor|[Mm]y name is|[Ii]ch heiße|[Jj]e m'appelle|[Mm]e llamo|[Мм]еня зовут"
 GIVEN = {
     "f": ("Alma", "Carla", "Edith", "Flora", "Greta", "Helen", "Irene", "Julia", "Laura", "Marta", "Nora", "Vera"),
     "m": ("Adam", "Boris", "Daniel", "Emil", "Felix", "Hugo", "Ivan", "Jonas", "Leo", "Martin", "Oscar", "Victor"),
@@ -20,7 +22,7 @@ GIVEN_CYRILLIC = {
 SYLLABLES = "ba be bo da de do ga ka ke ko la le lo ma me mo na ne no ra re ro sa se so ta te to va ve vo za".split()
 SYLLABLES_CYRILLIC = "ба бе бо да де до га ка ке ко ла ле ло ма ме мо на не но ра ре ро са се со та те то ва ве во за".split()
 
-_TITLE = "|".join(sorted("|".join(TITLES.values()).split("|"), key=len, reverse=True))
+_TITLE = "|".join(sorted("|".join([*TITLES.values(), CUES]).split("|"), key=len, reverse=True))
 _NAME = r"\p{Lu}\p{Ll}{1,19}"
 KINDS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
@@ -150,8 +152,26 @@ def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
         state = state.withColumn("attempt", F.col("attempt") + F.col("clash").cast("int"))
 
 
+def _named_again(gap: Column, names: Column) -> Column:
+    """Cut a text into runs of letters and of other characters, and replace those that are one of ``names``.
+
+    Returns structs of the new run and, for a name, its kind.
+    """
+    runs = F.split(gap, r"(?<=\p{L})(?!\p{L})|(?<!\p{L})(?=\p{L})", -1)
+
+    def swap(run: Column) -> Column:
+        # The position is 0 for other runs, and get() then finds nothing at -1.
+        name = F.get(names, (F.array_position(names["old"], run) - 1).cast("int"))
+        return F.struct(F.coalesce(name["new"], run).alias("text"), name["kind"].alias("kind"))
+
+    return F.transform(runs, swap)
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
-    """Replace e-mail addresses, phone, card and IP numbers, access keys, secrets and addressed names in ``text``.
+    """Replace e-mail addresses, phone, card and IP numbers, access keys, secrets and names in ``text``.
+
+    Names are found after a form of address or another cue, and then wherever
+    else the same text has them as whole words.
 
     The same value gets the same surrogate wherever it occurs, and different
     values get different ones, so references stay traceable without telling
@@ -165,13 +185,30 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     found = stored(matches.distinct().withColumn("kind", _kind(F.col("value"))), "personal_data")
     known = distinct_surrogates(found.select("kind", "value"), key)
     parts = found.join(known, ["kind", "value"]).groupBy("doc_id", "text_hash").agg(
-        F.array_sort(F.collect_list(F.struct("at", "surrogate", "kind"))).alias("parts")
+        F.array_sort(F.collect_list(F.struct("at", "surrogate", "kind", "value"))).alias("parts")
+    )
+    bare = F.transform(
+        F.filter("parts", lambda p: p["kind"].isin("given_name", "surname")),
+        lambda p: F.struct(
+            F.regexp_replace(p["value"], KEPT, "").alias("old"), F.regexp_replace(p["surrogate"], KEPT, "").alias("new"), p["kind"].alias("kind")
+        ),
+    )
+    parts = parts.withColumn("names", bare)
+    # Each gap between two finds is a list of runs; without names in the text, it is a single one.
+    whole = F.struct(F.lit("").alias("text"), F.lit(None).cast("string").alias("kind"))
+    gaps = F.transform(
+        F.split("d.text", PATTERN, -1),
+        lambda g: F.when(F.size("p.names") > 0, _named_again(g, F.col("p.names"))).otherwise(F.array(whole.withField("text", g))),
+    )
+    pieces = F.flatten(
+        F.zip_with(gaps, "p.parts", lambda g, p: F.concat(g, F.array(F.struct(F.coalesce(p["surrogate"], F.lit("")).alias("text"), p["kind"].alias("kind")))))
     )
-    gaps = F.split("d.text", PATTERN, -1)
-    text = F.array_join(F.zip_with(gaps, F.col("p.parts.surrogate"), lambda g, s: F.concat(g, F.coalesce(s, F.lit("")))), "")
     joined = docs.withColumn("_hash", hashed).alias("d").join(parts.alias("p"), F.expr("d.doc_id <=> p.doc_id and d._hash = p.text_hash"), "left")
-    columns = [F.when(F.col("p.parts").isNull(), F.col("d.text")).otherwise(text).alias("text") if c == "text" else F.col(f"d.`{c}`") for c in docs.columns]
-    return joined.select(*columns, F.coalesce("p.parts.kind", F.array().cast("array<string>")).alias("entities"))
+    joined = joined.select("d.*", F.when(F.col("p.parts").isNotNull(), pieces).alias("_pieces"))
+    text = F.when(F.col("_pieces").isNull(), F.col("text")).otherwise(F.array_join("_pieces.text", "")).alias("text")
+    kinds = F.filter("_pieces.kind", lambda k: k.isNotNull())
+    columns = [text if c == "text" else F.col(f"`{c}`") for c in docs.columns]
+    return joined.select(*columns, F.coalesce(kinds, F.array().cast("array<string>")).alias("entities"))
 
 
 def surrogates_job(spark: SparkSession, source_dir: str, key: str = "documents") -> DataFrame:
