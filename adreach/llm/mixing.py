@@ -54,7 +54,8 @@ def mix(docs: DataFrame, tree: dict[str, tuple[Column, Column]], size: float = 0
     The budget is ``size`` times the tokens of the corpus; a leaf can give its
     documents up to ``epochs`` times. It gives whole epochs first and then the
     longest beginning of one more epoch, in a seeded order of its own, that
-    fits its budget. Tokens are words between ASCII white space.
+    fits its budget. That epoch passes over documents longer than all that is
+    left for it, and siblings get what the leaf then lacks. Tokens are words between ASCII white space.
 
     Returns the columns of ``docs`` with n_tokens, epoch (from 0) and the
     levels as ``level_<name>``. Missing nodes form a node of their own. Rows
@@ -73,14 +74,25 @@ def mix(docs: DataFrame, tree: dict[str, tuple[Column, Column]], size: float = 0
 
     leaves = sizes.groupBy(*keys).agg(F.sum("n_tokens").alias("tokens"), *[F.max(w).alias(w) for w in weights])
     total = (sizes.agg(F.sum("n_tokens")).first()[0] or 0) * size
-    shared = budgets(leaves.withColumn("capacity", F.col("tokens") * epochs), keys, total)
     whole = F.least(F.floor(F.coalesce(F.try_divide("budget", "tokens"), F.lit(0.0)) + 1e-9), F.lit(epochs))
     whole = F.when(F.col("tokens") == 0, 1).otherwise(whole)
-    leaves = stored(shared.select(*keys, whole.alias("whole"), (F.col("budget") - whole * F.col("tokens")).alias("rest")), "mixing_leaves")
+    rest = F.round(F.col("budget") - F.col("whole") * F.col("tokens"), 6)
+
+    def split(leaves: DataFrame, job: str) -> DataFrame:
+        return stored(budgets(leaves, keys, total).withColumn("whole", whole).withColumn("rest", rest), job)
+
+    leaves = split(leaves.withColumn("capacity", F.col("tokens") * epochs), "mixing_budgets")
+    # Documents longer than what is left for a further epoch cannot be used: what a leaf lacks without them goes to its siblings.
+    short = F.sum(F.when(F.col("n_tokens") <= F.col("rest"), F.col("n_tokens")).otherwise(0)).alias("short")
+    usable = _join(sizes.select("n_tokens", *keys), leaves.select(*keys, "rest"), keys).groupBy(*keys).agg(short)
+    lacking = (F.col("whole") < epochs) & (F.col("short") < F.col("rest"))
+    capacity = F.when(lacking, F.col("whole") * F.col("tokens") + F.col("short")).otherwise(F.col("capacity"))
+    leaves = _join(leaves, usable, keys).withColumn("capacity", capacity).drop("budget", "whole", "rest", "short")
+    leaves = split(leaves, "mixing_leaves").select(*keys, "whole", "rest")
 
     # The part of a further epoch: find the bucket of the seeded order where the budget ends, then the row inside it.
     turn = F.xxhash64(F.lit(seed), F.col("whole"), F.col("_own"))
-    ordered = _join(sizes.select("_own", "n_tokens", *keys), leaves, keys).withColumn("_turn", turn)
+    ordered = _join(sizes.select("_own", "n_tokens", *keys), leaves, keys).withColumn("_turn", turn).where("n_tokens <= rest")
     ordered = ordered.withColumn("_part", F.shiftrightunsigned("_turn", 64 - BUCKETS.bit_length() + 1))
     parts = ordered.groupBy(*keys, "_part").agg(F.sum("n_tokens").alias("sum"), F.first("rest").alias("rest"))
     up_to = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)
@@ -101,7 +113,7 @@ def mix(docs: DataFrame, tree: dict[str, tuple[Column, Column]], size: float = 0
     part = F.shiftrightunsigned("_turn", 64 - BUCKETS.bit_length() + 1)
     inside_last = (part == F.col("last_part")) & (F.col("_turn") <= F.col("last_turn"))
     extra = F.col("last_part").isNull() | (part < F.col("last_part")) | F.coalesce(inside_last, F.lit(False))
-    copies = F.col("whole") + F.when(extra & (F.col("rest") > 0) & (F.col("whole") < epochs), 1).otherwise(0)
+    copies = F.col("whole") + F.when(extra & (F.col("n_tokens") <= F.col("rest")) & (F.col("rest") > 0) & (F.col("whole") < epochs), 1).otherwise(0)
     times = F.when(copies > 0, F.sequence(F.lit(0), (copies - 1).cast("int")))
     return chosen.withColumn("epoch", F.explode(times)).select(*placed.drop("_own").columns, "epoch")
 

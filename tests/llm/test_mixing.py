@@ -68,6 +68,18 @@ def test_selection_fits_budgets(spark):
             assert budget - 20 < used[lang, source] <= budget + 1e-6
 
 
+def test_long_documents_do_not_hold_up_others(spark):
+    rows = [(0, "w " * 1000, "en", "long", "x"), (1, "w " * 1000, "en", "mixed", "x")]
+    rows += [(i, "w " * 5, "en", "mixed", "x") for i in range(2, 102)] + [(i, "w " * 5, "en", "short", "x") for i in range(102, 402)]
+    tree = {"source": (F.col("source"), F.lit(1))}
+    # Each source gets 600 tokens at first; one has no document of that size, and another only 500 tokens in such documents.
+    found = mixing.mix(spark.createDataFrame(rows, SCHEMA), tree, size=1800 / 4000, epochs=1).collect()
+    used = defaultdict(int)
+    for r in found:
+        used[r.source] += r.n_tokens
+    assert used == {"mixed": 500, "short": 1300}
+
+
 def test_whole_corpus_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b", "en", "s", None), (2, None, None, None, None)], SCHEMA)
     assert sorted(r.doc_id for r in mixing.mix(docs, mixing.balanced_tree(), 1.0, 1).collect()) == [1, 2]
