@@ -115,14 +115,25 @@ def _fresh(spark: SparkSession, namespace: str, name: str, lineage: str) -> bool
     return catalog.table_property(spark, namespace, name, LINEAGE_PROPERTY) == lineage
 
 
-def ensure_folder(
-    spark: SparkSession, source_dir: str, namespace: str, name: str, build: Callable[[], str], rebuild: bool = False
+def lasting_folder(
+    spark: SparkSession, source_dir: str, namespace: str, name: str, build: Callable[[], str], extend: Callable[[str], None]
 ) -> str:
-    """A folder that ``build`` makes from the raw tables, built unless the catalog knows one of the same inputs."""
+    """A folder of versions that lasts as long as the catalog, one for each ``source_dir``.
+
+    ``build`` makes it from the raw tables when there is none yet. When the
+    tables have changed since the last call, ``extend`` adds to it.
+    """
+    entry = f"{name}_{hashlib.sha256(source_dir.encode()).hexdigest()[:12]}"
     lineage = f"{name}|" + source_fingerprint(spark, source_dir, RAW_INPUTS)
-    if rebuild or not _fresh(spark, namespace, name, lineage):
-        catalog.record_folder(spark, namespace, name, build(), {LINEAGE_PROPERTY: lineage})
-    return catalog.stored_location(spark, namespace, name)
+    if _fresh(spark, namespace, entry, lineage):
+        return catalog.stored_location(spark, namespace, entry)
+    if entry in catalog.list_tables(spark, namespace):
+        folder = catalog.stored_location(spark, namespace, entry)
+        extend(folder)
+    else:
+        folder = build()
+    catalog.record_folder(spark, namespace, entry, folder, {LINEAGE_PROPERTY: lineage})
+    return folder
 
 
 def ensure_base_tables(
