@@ -115,6 +115,16 @@ def _fresh(spark: SparkSession, namespace: str, name: str, lineage: str) -> bool
     return catalog.table_property(spark, namespace, name, LINEAGE_PROPERTY) == lineage
 
 
+def ensure_table(
+    spark: SparkSession, source_dir: str, namespace: str, name: str, inputs: Iterable[str], build: Callable[[], DataFrame]
+) -> DataFrame:
+    """A table made by ``build``, stored again only when an input has changed."""
+    lineage = f"{name}|" + source_fingerprint(spark, source_dir, inputs)
+    if not _fresh(spark, namespace, name, lineage):
+        catalog.replace_table(build(), namespace, name, properties={LINEAGE_PROPERTY: lineage})
+    return catalog.read_stored(spark, namespace, name)
+
+
 def lasting_folder(
     spark: SparkSession, source_dir: str, namespace: str, name: str, build: Callable[[], str], extend: Callable[[str], None]
 ) -> str:

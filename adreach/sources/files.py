@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from adreach.schemas import SCHEMAS
+from adreach.session import run_dir
 
 
 class SchemaMismatch(ValueError):
@@ -51,6 +52,13 @@ def read_if_present(spark: SparkSession, schema: T.StructType, folder: str) -> D
         return spark.createDataFrame([], schema)
 
 
+def stored_step(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new folder under ``spark.checkpoint.dir`` and read it back, so that later steps never compute it again."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def from_local(spark: SparkSession, data, name: str) -> DataFrame:
     """Ingest a small local frame (pandas or a list of tuples) as ``name`` with its declared schema.
 
