@@ -84,7 +84,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10, broadc
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
-    """Drop the documents that hold a benchmark window; all others stay as they are."""
+    """Drop the documents that hold a benchmark window; all others stay as they are.
+
+    Rows are told apart by doc_id and text, either of which may be missing, and
+    repeated rows go or stay together. Without benchmark items all rows stay.
+    """
     bad = contamination(docs, benchmark, width).where("n_hit > 0").select("doc_id", "text_hash").distinct().alias("b")
     hashed = F.xxhash64("d.text") == F.col("b.text_hash")
     return docs.alias("d").join(bad, F.col("d.doc_id").eqNullSafe(F.col("b.doc_id")) & hashed, "left_anti")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Letters and digits, and everything outside ASCII.
@@ -23,3 +23,11 @@ def ascii_lower(text: Column) -> Column:
 def plain_words(text: Column) -> Column:
     """The lower-cased words of a text, without ASCII punctuation."""
     return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), F.lit(0))
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

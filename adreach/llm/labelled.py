@@ -29,17 +29,17 @@ def sigmoid(x):
 def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 150) -> np.ndarray:
     """Weights of a ridge-penalised logistic regression in which both labels count alike, however rare one is.
 
-    The last weight is the intercept, which is not penalised. Without rows,
-    all weights are zero.
+    The last weight is the intercept, which is not penalised. Without rows
+    labelled 0, nothing can be told apart and all weights are zero.
     """
-    if not len(x):
+    if not (y != 1).any():
         return np.zeros(x.shape[1] + 1)
     share = np.where(y == 1, 0.5 / max((y == 1).sum(), 1), 0.5 / max((y != 1).sum(), 1))
     x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
     weights, ahead = np.zeros(x.shape[1]), np.zeros(x.shape[1])
     penalty = np.full(x.shape[1], ridge / len(x))
     penalty[-1] = 0
-    rate = 4 / max(float((x * x).sum(axis=1) @ share), 1e-9)
+    rate = 4 / max(float((x * x).sum(axis=1) @ share) + 4 * ridge / len(x), 1e-9)
     for k in range(steps):  # accelerated gradient descent
         slope = x.T @ ((sigmoid(x @ ahead) - y) * share) + penalty * ahead
         new = ahead - rate * slope

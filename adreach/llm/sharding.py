@@ -13,7 +13,7 @@ WALKS = 64
 
 
 def row_numbers(docs: DataFrame, total: int) -> DataFrame:
-    """Add ``_row_number``, 0 to total - 1, which depends on the rows only and not on their partitions.
+    """Number the rows from 0 to total - 1, by the rows only and not by their partitions: doc (the whole row), row_number.
 
     Rows are dealt by hash to about sqrt(total) buckets and numbered inside
     them in the order of doc_id; bucket sizes give each bucket's first number.
@@ -21,16 +21,15 @@ def row_numbers(docs: DataFrame, total: int) -> DataFrame:
     without a doc_id are dealt by text.
     """
     buckets = max(1, math.isqrt(total))
-    text = F.xxhash64(F.col("text"))
-    keyed = docs.withColumn("_tie", text).withColumn(
-        "_bucket", F.pmod(F.when(F.col("doc_id").isNull(), F.col("_tie")).otherwise(F.xxhash64("doc_id")), F.lit(buckets))
-    )
-    sizes = keyed.groupBy("_bucket").count()
-    ahead = Window.partitionBy(F.lit(0)).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    first = sizes.select("_bucket", F.coalesce(F.sum("count").over(ahead), F.lit(0)).alias("_first"))
-    inside = F.row_number().over(Window.partitionBy("_bucket").orderBy("doc_id", "_tie"))
-    numbered = keyed.withColumn("_inside", inside).join(first, "_bucket")
-    return numbered.select(*[F.col(f"`{c}`") for c in docs.columns], (F.col("_first") + F.col("_inside") - 1).alias("_row_number"))
+    keyed = docs.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64("text").alias("tie"))
+    dealt = F.pmod(F.when(F.col("doc_id").isNull(), F.col("tie")).otherwise(F.xxhash64("doc_id")), F.lit(buckets))
+    keyed = keyed.withColumn("bucket", dealt)
+    sizes = keyed.groupBy("bucket").count()
+    ahead = Window.partitionBy(F.lit(0)).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    first = sizes.select("bucket", F.coalesce(F.sum("count").over(ahead), F.lit(0)).alias("first"))
+    inside = F.row_number().over(Window.partitionBy("bucket").orderBy("doc_id", "tie"))
+    numbered = keyed.withColumn("inside", inside).join(first, "bucket")
+    return numbered.select("doc", (F.col("first") + F.col("inside") - 1).alias("row_number"))
 
 
 def permuted(number: Column, total: int, seed: int, rounds: int = 4) -> Column:
@@ -80,12 +79,9 @@ def shuffled_shards(docs: DataFrame, shards: int = 8, seed: int = 20240101) -> D
     """
     total = docs.count()
     docs = docs.drop("shard", "slot")
-    place = permuted(F.col("_row_number"), total, seed)
-    placed = row_numbers(docs, total).withColumn("_place", place)
+    placed = row_numbers(docs, total).withColumn("place", permuted(F.col("row_number"), total, seed))
     return placed.select(
-        *[F.col(f"`{c}`") for c in docs.columns],
-        (F.col("_place") % shards).cast("int").alias("shard"),
-        F.floor(F.col("_place") / shards).alias("slot"),
+        "doc.*", (F.col("place") % shards).cast("int").alias("shard"), F.floor(F.col("place") / shards).alias("slot")
     )
 
 

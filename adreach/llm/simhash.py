@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adreach.llm.components import connected_components
@@ -163,6 +163,20 @@ def _connecting(left: np.ndarray, right: np.ndarray, radius: int, same: bool) ->
     return np.array(out, np.int64).reshape(-1, 2)
 
 
+def _prints(docs: DataFrame, width: int) -> DataFrame:
+    """Fingerprint of every row, with a hash that tells apart rows of the same doc_id."""
+    return stored(docs.select("doc_id", F.xxhash64("text").alias("tie"), fingerprint_column("text", width).alias("fp")), "fingerprints")
+
+
+def _groups(prints: DataFrame, radius: int, first: Column) -> DataFrame:
+    """The group of each distinct fingerprint, with the least ``first`` of the group's rows: fp, first."""
+    distinct = stored(prints.groupBy("fp").agg(F.min(first).alias("first")), "distinct_fingerprints")
+    groups = connected_components(links(distinct.select("fp"), radius)).withColumnRenamed("node", "fp")
+    members = stored(distinct.join(groups, "fp", "left").withColumn("component", F.coalesce("component", "fp")), "fingerprint_groups")
+    smallest = stored(members.groupBy("component").agg(F.min("first").alias("first")), "first_of_group")
+    return members.select("fp", "component").join(smallest, "component").select("fp", "first")
+
+
 def near_duplicates(docs: DataFrame, width: int = 4, radius: int = 4) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
@@ -172,27 +186,26 @@ def near_duplicates(docs: DataFrame, width: int = 4, radius: int = 4) -> DataFra
     repeated rows stay repeated. A group in which no row has a doc_id has the
     component_id null. Other columns of ``docs`` are not read.
     """
-    prints = stored(docs.select("doc_id", fingerprint_column("text", width).alias("fp")), "fingerprints")
-    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    groups = connected_components(links(distinct.select("fp"), radius)).withColumnRenamed("node", "fp")
-    members = distinct.join(groups, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
-    smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    by_print = members.select("fp", "component").join(smallest, "component").select("fp", "component_id")
-    return prints.join(by_print, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
+    prints = _prints(docs, width)
+    return prints.join(_groups(prints, radius, F.col("doc_id")), "fp").select(
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("first").alias("component_id")
     )
 
 
 def without_near_duplicates(docs: DataFrame, width: int = 4, radius: int = 4) -> DataFrame:
     """Keep one document of each near-duplicate group: the one with the smallest doc_id.
 
-    Rows that repeat a doc_id count as one document, of which one row stays.
-    Rows without a doc_id stay, as no id says which of them to drop.
+    Rows are told apart by doc_id and text, so different texts under one id are
+    judged separately, and of exact copies without an id one stays. A row with
+    an id goes before one without. An empty table stays empty, and columns of
+    any name are kept as they are.
     """
-    found = near_duplicates(docs, width, radius)
-    first = found.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
-    return kept.unionByName(docs.where("doc_id is null"))
+    prints = _prints(docs, width)
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), "tie")
+    first = _groups(prints, radius, row).select("first.*").distinct()
+    keys = [F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("tie")]
+    keyed = docs.select(F.struct("*").alias("doc"), *keys)
+    return keyed.join(first, first.columns, "left_semi").dropDuplicates(first.columns).select("doc.*")
 
 
 def near_duplicates_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -137,9 +137,13 @@ def score_toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Drop the documents whose probability of being toxic is above ``threshold``."""
-    scored = score_toxicity(docs, train_chain(docs, labels))
-    return scored.where(F.col("toxicity.toxic") <= threshold).select(*[F.col(f"`{c}`") for c in docs.columns])
+    """Drop the documents whose probability of being toxic is above ``threshold``.
+
+    Each row is judged by its text alone, so repeated rows share their fate,
+    and rows without a text stay. All columns are kept as they are.
+    """
+    scored = score_toxicity(docs.select(F.struct("*").alias("doc"), "text"), train_chain(docs, labels))
+    return scored.where(F.col("toxicity.toxic") <= threshold).select("doc.*")
 
 
 def toxicity_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -34,8 +34,8 @@ def test_budgets_go_to_siblings_before_ancestors(spark, total):
     leaves = spark.createDataFrame(rows, "a string, b string, w_a double, w_b double, capacity long")
     found = {(r.a, r.b): r.budget for r in mixing.budgets(leaves, LEVELS, total).collect()}
     top = defaultdict(lambda: [0, 0])
-    for a, _, w, _, c in rows:
-        top[a] = [w, top[a][1] + c]
+    for a, _, w, inner, c in rows:
+        top[a] = [w, top[a][1] + (c if inner else 0)]
     want = {}
     for a, given in fill(total, top).items():
         inner = fill(given, {b: (w, c) for x, b, _, w, c in rows if x == a and w})
@@ -68,6 +68,26 @@ def test_selection_fits_budgets(spark):
             assert budget - 20 < used[lang, source] <= budget + 1e-6
 
 
+def test_a_branch_without_weight_is_no_room(spark):
+    rows = [("x", "used", 1.0, 1.0, 10), ("x", "off", 1.0, 0.0, 1000), ("y", "used", 1.0, 1.0, 500)]
+    leaves = spark.createDataFrame(rows, "a string, b string, w_a double, w_b double, capacity long")
+    assert {(r.a, r.b): r.budget for r in mixing.budgets(leaves, LEVELS, 100).collect()} == {
+        ("x", "used"): 10, ("x", "off"): 0, ("y", "used"): 90
+    }
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_less_is_left_than_any_unused_document_needs(spark, seed):
+    rng = random.Random(seed)
+    rows = [(i, "w " * rng.choice([1, 2, 3, 5, 40, 90, 0]), "en", "s", "x") for i in range(60)] + [(7, "w w", "en", "s", "x")]
+    total = sum(len(r[1].split()) for r in rows)
+    found = mixing.mix(spark.createDataFrame(rows, SCHEMA), {"source": (F.col("source"), F.lit(1))}, 0.5, 1, seed).collect()
+    left = total * 0.5 - sum(r.n_tokens for r in found)
+    used = {(r.doc_id, r.text) for r in found}
+    # Document 7 has two rows of different length that may go separately.
+    assert 0 <= left < min(len(r[1].split()) for r in rows if (r[0], r[1]) not in used)
+
+
 def test_long_documents_do_not_hold_up_others(spark):
     rows = [(0, "w " * 1000, "en", "long", "x"), (1, "w " * 1000, "en", "mixed", "x")]
     rows += [(i, "w " * 5, "en", "mixed", "x") for i in range(2, 102)] + [(i, "w " * 5, "en", "short", "x") for i in range(102, 402)]

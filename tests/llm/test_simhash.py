@@ -91,4 +91,12 @@ def test_empty_table_and_missing_ids(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
     docs = spark.createDataFrame([(None, "a b", None, None), (None, "a b", None, None)], SCHEMA)
     assert [r.component_id for r in simhash.near_duplicates(docs).collect()] == [None, None]
-    assert simhash.without_near_duplicates(docs).count() == 2
+    assert simhash.without_near_duplicates(docs).count() == 1
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    copies, other, third = "one text that is there three times", "quite another text under the same id", "and a last one without any id"
+    rows = [(5, copies, "a", "b"), (5, other, "a", "b"), (None, copies, "a", "b"), (None, copies, "a", "b"), (6, other, "a", "b"), (None, third, "a", "b")]
+    rows += [(5, copies, "a", "b"), (None, None, None, None), (None, "", None, None)]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == sorted([(5, copies), (5, other), (0, third), (0, "")])
