@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adreach.operators import attribution, delivery, enrich, incremental_reach as coverage, kpis
+from adreach.operators import attribution, breaks, delivery, enrich, incremental_reach as coverage, kpis
 from adreach.schemas import CAMPAIGN_RAW_COLUMNS
 from adreach.sources import catalog
 from adreach.sources.files import ad_tables
@@ -136,6 +136,10 @@ def incremental_reach(spark, source_dir):
     return coverage.incremental_reach(raw(spark, source_dir, "viewer_id", "advertiser", repeats=True))
 
 
+def delivery_breaks(spark, source_dir):
+    return breaks.delivery_breaks(raw(spark, source_dir, "exposure_timestamp"))
+
+
 def campaign_pacing(spark, source_dir, tolerance_percent: int = 10):
     t = ad_tables(spark, source_dir)
     last_day = t.exposures.agg(F.to_date(F.max("timestamp"))).first()[0]

@@ -52,6 +52,7 @@ def replace_table(
     fmt: str = "parquet",
     properties: dict[str, str] | None = None,
     cluster_by: tuple[str, ...] | list[str] = (),
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Store ``df`` as ``namespace.name``, replacing any earlier version.
 
@@ -64,6 +65,8 @@ def replace_table(
     let a filter on the leading column skip files and row groups. This is the
     layout for keys with millions of values, where a directory per value
     would not scale.
+
+    ``options`` go to the file writer.
     """
     spark = df.sparkSession
     store_ns = namespace + STORE_SUFFIX
@@ -78,7 +81,7 @@ def replace_table(
         out = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
     else:
         out = df
-    writer = out.write.format(fmt).mode("errorifexists").option("path", location)
+    writer = out.write.format(fmt).mode("errorifexists").options(**(options or {})).option("path", location)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(qualified(store_ns, physical))
