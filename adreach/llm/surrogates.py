@@ -27,6 +27,8 @@ _NAME = r"\p{Lu}\p{Ll}{1,19}"
 KINDS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){1,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<!\d)\d{3}-\d{3}-\d{4}(?!\d)",
+    "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
+    "ipv6": r"(?<![\w:])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:])",
     "ip": r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\d.]*\d)",
     "card": r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)",
     "access_key": r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)",
@@ -87,11 +89,13 @@ def _check_sum(digits: Column) -> Column:
 
 
 def with_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """Add ``surrogate`` to rows of kind, value and attempt, on which it depends, as well as on the key.
+    """Add ``surrogate`` to rows of kind, value, female and attempt, on which it depends, as well as on the key.
 
     It has the kind and format of the value. Card numbers stay valid or
     invalid by their check digit, addresses of one mail domain keep sharing
-    one, and names keep their gender and script.
+    one, and names keep their gender, where ``female`` or a form of address
+    tells it, and their script. Names get longer with each attempt, so there
+    are always enough of them.
     """
     # Each step is a column of its own, so that digests are computed once for a row and not for every character.
     kind, value, rest, digest, alike = map(F.col, ("kind", "value", "_rest", "_digest", "_alike"))
@@ -103,7 +107,7 @@ def with_surrogates(entities: DataFrame, key: str) -> DataFrame:
             "_digest": _digest(key, kind, F.lower(rest), F.col("attempt")),
             "_shared": _digest(key, F.lit("domain"), F.lower(domain)),
             "_tail": F.concat(F.lit("."), F.substring_index(domain, ".", -1)),
-            "_hex": (kind == "secret") & rest.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"),
+            "_hex": ((kind == "secret") & rest.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$")) | (kind == "ipv6"),
         }
     )
     steps = steps.withColumn("_alike", _alike(F.when(kind == "email", F.substring_index(value, "@", 1)).otherwise(rest), digest, F.col("_hex")))
@@ -120,20 +124,25 @@ def with_surrogates(entities: DataFrame, key: str) -> DataFrame:
     ip = F.concat_ws(".", *[(_byte(digest, F.lit(i)) % 254 + 1).cast("string") for i in range(4)])
     cyrillic, n = rest.rlike(r"\p{IsCyrillic}"), [_byte(digest, F.lit(i)) for i in range(5)]
     syllables = [F.when(cyrillic, _pick(SYLLABLES_CYRILLIC, x)).otherwise(_pick(SYLLABLES, x)) for x in n[1:]]
-    surname = F.initcap(F.concat(*syllables))
-    female = F.col("_kept").rlike(f"^(?:{TITLES['f']})")
+    more = F.transform(
+        F.when(F.col("attempt") > 0, F.sequence(F.lit(5), F.col("attempt") + 4)).otherwise(F.array().cast("array<int>")),
+        lambda i: F.when(cyrillic, _pick(SYLLABLES_CYRILLIC, _byte(digest, i))).otherwise(_pick(SYLLABLES, _byte(digest, i))),
+    )
+    surname = F.initcap(F.concat(*syllables, F.array_join(more, "")))
+    told = F.when(F.col("_kept") != "", F.col("_kept").rlike(f"^(?:{TITLES['f']})"))
+    female = F.coalesce("female", told, _byte(digest, F.lit(41)) % 2 == 0)
     names = {g: F.when(cyrillic, _pick(GIVEN_CYRILLIC[g], n[0])).otherwise(_pick(GIVEN[g], n[0])) for g in GIVEN}
     again = F.when(F.col("attempt") > 0, F.concat(F.lit("-"), surname)).otherwise("")
     given = F.concat("_kept", F.when(female, names["f"]).otherwise(names["m"]), again)
     return steps.select(
-        "kind", "value", "attempt",
+        "kind", "value", "female", "attempt",
         F.when(kind == "email", email).when(kind == "card", card).when(kind == "ip", ip).when(kind == "given_name", given)
         .when(kind == "surname", surname).otherwise(F.concat("_kept", alike)).alias("surrogate"),
     )
 
 
 def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
-    """Give every row of ``entities(kind, value)`` a surrogate that no other entity has, as such or as its own value.
+    """Give every row of ``entities(kind, value, female)`` a surrogate that no other entity has, as such or as its own value.
 
     Clashes are found with one grouping of all surrogates; the first entity
     keeps the surrogate and the others try again until no clash is left.
@@ -142,11 +151,11 @@ def distinct_surrogates(entities: DataFrame, key: str) -> DataFrame:
     same = Window.partitionBy("kind", "surrogate").orderBy("real", "attempt", "value")
     while True:
         state = stored(with_surrogates(state, key), "surrogate_candidates")
-        taken = state.select("kind", "value", "attempt", "surrogate", F.lit(1).alias("real")).union(
-            state.select("kind", "value", F.lit(0), F.col("value"), F.lit(0))
+        taken = state.select("kind", "value", "female", "attempt", "surrogate", F.lit(1).alias("real")).union(
+            state.select("kind", "value", "female", F.lit(0), F.col("value"), F.lit(0))
         )
         ranked = taken.withColumn("rank", F.row_number().over(same)).where("real = 1")
-        state = stored(ranked.select("kind", "value", "attempt", "surrogate", (F.col("rank") > 1).alias("clash")), "surrogates")
+        state = stored(ranked.select("kind", "value", "female", "attempt", "surrogate", (F.col("rank") > 1).alias("clash")), "surrogates")
         if not state.where("clash").head(1):
             return state.select("kind", "value", "surrogate")
         state = state.withColumn("attempt", F.col("attempt") + F.col("clash").cast("int"))
@@ -171,7 +180,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Replace e-mail addresses, phone, card and IP numbers, access keys, secrets and names in ``text``.
 
     Names are found after a form of address or another cue, and then wherever
-    else the same text has them as whole words.
+    else the same text has them as whole words. A given name has one surrogate
+    under every form of address, of the gender that most of them tell.
 
     The same value gets the same surrogate wherever it occurs, and different
     values get different ones, so references stay traceable without telling
@@ -182,10 +192,17 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     docs = docs.drop("entities")
     hashed = F.xxhash64("text")
     matches = docs.select("doc_id", hashed.alias("text_hash"), F.posexplode(F.regexp_extract_all("text", F.lit(PATTERN), F.lit(0))).alias("at", "value"))
-    found = stored(matches.distinct().withColumn("kind", _kind(F.col("value"))), "personal_data")
-    known = distinct_surrogates(found.select("kind", "value"), key)
+    found = matches.distinct().withColumn("kind", _kind(F.col("value")))
+    address = F.when(F.col("kind") == "given_name", F.regexp_extract("value", KEPT, 0)).otherwise("")
+    found = found.withColumn("address", address)
+    found = found.withColumns({"whole": F.col("value"), "value": F.substring("value", F.length("address") + 1, F.length("value"))})
+    found = stored(found, "personal_data")
+    women, men = (F.count_if(F.col("address").rlike(rf"^(?:{TITLES[g]})(?!\p{{L}})")) for g in ("f", "m"))
+    gender = F.when(women != men, women > men).alias("female")
+    known = distinct_surrogates(found.groupBy("kind", "value").agg(gender), key)
+    surrogate = F.concat("address", "surrogate").alias("surrogate")
     parts = found.join(known, ["kind", "value"]).groupBy("doc_id", "text_hash").agg(
-        F.array_sort(F.collect_list(F.struct("at", "surrogate", "kind", "value"))).alias("parts")
+        F.array_sort(F.collect_list(F.struct("at", surrogate, "kind", F.col("whole").alias("value")))).alias("parts")
     )
     bare = F.transform(
         F.filter("parts", lambda p: p["kind"].isin("given_name", "surname")),
