@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adreach.operators import attribution, breaks, delivery, enrich, incremental_reach as coverage, kpis
+from adreach.operators import attribution, breaks, delivery, enrich, incremental_reach as coverage, kpis, protection
 from adreach.schemas import CAMPAIGN_RAW_COLUMNS
 from adreach.sources import catalog
 from adreach.sources.files import ad_tables
@@ -71,6 +71,10 @@ def audience_profile(spark, source_dir):
     return kpis.audience_profile(raw(spark, source_dir, "viewer_id", "gender", "age"))
 
 
+def protected_audience_report(spark, source_dir, minimum: int = 10):
+    return protection.protected_audience_report(audience_profile(spark, source_dir), minimum)
+
+
 def kpi_rollup(spark, source_dir):
     return kpis.kpi_rollup(raw(spark, source_dir, "viewer_id", "advertiser"))
 
