@@ -1,7 +1,8 @@
 """Synthetic dataset jobs: generate, store, and build KPIs over generated data.
 
-Row counts default to the sizes of the tables in ``source_dir`` (only their
-sizes are read); the values come from the seed alone.
+Row counts default to the sizes of the tables in ``source_dir``. The values come
+from the seed alone, and in the lifelike dataset also from the frequencies in
+those tables.
 """
 
 from __future__ import annotations
@@ -11,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from adreach.operators import enrich, kpis
 from adreach.plans.warehouse import row_counts
 from adreach.schemas import BASE_TABLES
-from adreach.sources import catalog, generate
+from adreach.sources import catalog, generate, lifelike
 from adreach.sources.files import read_table
 
 GENERATED_NAMESPACE = "ad_generated"
+LIFELIKE_NAMESPACE = "ad_lifelike"
 SIZED_TABLES = ("campaigns", "ads", "viewers", "exposures", "conversions")
 
 
@@ -32,6 +34,15 @@ def generate_ad_dataset(
     return row_counts(spark, namespace, BASE_TABLES)
 
 
+def generate_lifelike_dataset(
+    spark: SparkSession, given: dict[str, DataFrame], counts: dict[str, int], seed: int = 42, namespace: str = LIFELIKE_NAMESPACE
+) -> DataFrame:
+    """Generate and store the six tables with the frequencies of the given ones; returns both frequencies of each value."""
+    tables, shares = lifelike.dataset(spark, given, counts, seed)
+    stored = {name: catalog.replace_table(df, namespace, name) for name, df in tables.items()}
+    return lifelike.compared(shares, stored)
+
+
 def generated_kpis(spark: SparkSession, counts: dict[str, int], seed: int = 42, namespace: str = GENERATED_NAMESPACE) -> DataFrame:
     """Generate and store the dataset, then build and store campaign_raw and campaign_kpis over it."""
     generate_ad_dataset(spark, counts, seed, namespace)
@@ -77,5 +88,10 @@ def generate_ad_dataset_job(spark, source_dir, seed: int = 42):
     return generate_ad_dataset(spark, sizes_of(spark, source_dir), seed)
 
 
+def generate_lifelike_dataset_job(spark, source_dir, seed: int = 42):
+    given = {name: read_table(spark, source_dir, name) for name in SIZED_TABLES}
+    return generate_lifelike_dataset(spark, given, sizes_of(spark, source_dir), seed)
+
+
 def generated_kpis_job(spark, source_dir, seed: int = 42):
     return generated_kpis(spark, sizes_of(spark, source_dir), seed)
