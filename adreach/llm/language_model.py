@@ -255,7 +255,7 @@ def language_model_scores_job(spark: SparkSession, source_dir: str) -> DataFrame
     """Score every document with a model of six sevenths of them; the others tell how it does on unseen text."""
     docs = read(spark, source_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
-    scores = score_documents(docs, ~F.coalesce(held_out, F.lit(False)))
+    scores = score_documents(docs, ~F.coalesce(held_out, F.lit(False)), order=3)
     return scores.select(
         "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
