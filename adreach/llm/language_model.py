@@ -27,14 +27,18 @@ BLOCK_TOKENS = 1_000_000  # a block closes at the first document that reaches th
 BUCKET_NGRAMS = 2_000_000  # n-grams counted by one task at a time, about
 END, START = 0, 1  # word numbers of the marks around each text, in every block
 END_KEY, START_KEY = b"", b" "  # no word is empty or holds a space
+KEY_BITS = 56  # of an n-gram's hash; even of 10 trillion distinct n-grams, only one in 7,000 then shares its key
 
 
 def _pack(values: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(values).tobytes())
+    """Compress numbers with all their first bytes ahead of all their second ones, as high bytes are mostly zero."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
 def _unpack(data: bytes, kind: str) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), kind)
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -89,7 +93,7 @@ class _Ngrams:
                 longer += words[tokens] + np.uint64(k)
                 hashed = longer ^ (longer >> np.uint64(32))
             places = np.flatnonzero(depth >= k)
-            keys, first, inverse = np.unique(hashed[places], return_index=True, return_inverse=True)
+            keys, first, inverse = np.unique(hashed[places] >> np.uint64(64 - KEY_BITS), return_index=True, return_inverse=True)
             at = np.full(len(tokens), -1, np.int64)
             at[places] = inverse
             self.keys.append(keys)
@@ -110,7 +114,7 @@ def _ngram_counts(blocks: DataFrame, order: int, buckets: int) -> DataFrame:
     Returns (block, n, bucket, counts, types); types, the number of distinct
     n-grams that occur in the texts learned from, is set once for each bucket.
     """
-    limits = np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64)
+    limits = np.array([(i << KEY_BITS) // buckets for i in range(1, buckets)], np.uint64)
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -200,7 +204,7 @@ def score_documents(docs: DataFrame, learn: Column, order: int = 2, strength: fl
 
     Texts are lower-cased (A-Z) and split at ASCII white space; each ends with
     an end mark that counts as a token. A missing text is empty. Counts are
-    exact, up to collisions of 64-bit hashes. A null ``learn`` is false.
+    exact, up to collisions of 56-bit hashes. A null ``learn`` is false.
 
     Returns doc_id, learned, n_tokens, n_known (tokens seen in training),
     train_tokens, base_score (add-one unigram log10 probability) and score
