@@ -9,6 +9,7 @@ reach, and scores them in one pass from left to right.
 from __future__ import annotations
 
 import math
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
@@ -161,7 +162,7 @@ class Automaton:
         self.width = int(tokens.max()) + 1
         base = np.cumsum([1, *[len(c) for c in counts]])  # number of the first state of each order; 0 is the root
         sources, goals, weights = [], [], []
-        self.fail, self.fail_weight = [0], [0.0]
+        self.fail, self.fail_weight = array("q", [0]), array("d", [0.0])  # arrays take a fraction of the memory of lists
         below = (counts[0] + 1) / (total + types + 1)
         for k, seen in enumerate(counts):
             first = ngrams.first[k]
@@ -177,10 +178,11 @@ class Automaton:
             goals.append(goal[used])
             weights.append(np.log10(below[used]))
             if k < order - 1:
-                self.fail += state.tolist()
-                self.fail_weight += np.log10(strength / (seen + strength)).tolist()
+                self.fail.frombytes(state.astype(np.int64).tobytes())
+                self.fail_weight.frombytes(np.log10(strength / (seen + strength)).tobytes())
         self.arcs = dict(zip(np.concatenate(sources).tolist(), count()))
-        self.goal, self.weight = np.concatenate(goals).tolist(), np.concatenate(weights).tolist()
+        self.goal = array("q", np.concatenate(goals).astype(np.int64).tobytes())
+        self.weight = array("d", np.concatenate(weights).astype(np.float64).tobytes())
         at_start = self.arcs.get(START)
         self.start = self.goal[at_start] if at_start is not None else 0
 
