@@ -2,8 +2,10 @@
 
 Re-delivered exposure rows are exact copies, so one row per exposure_id is a
 ``distinct()`` over the projected exposure columns after hash-partitioning
-by exposure_id: one shuffle, balanced because exposure ids are (almost)
-unique, and no pointless map-side combining of near-unique keys.
+by a column that all copies share: one shuffle and no pointless map-side
+combining of near-unique keys. Where the viewers are joined next, that column
+is viewer_id, so that the join needs no shuffle of its own; elsewhere it is
+exposure_id, which is balanced because the ids are (almost) unique.
 Projecting first keeps the long ``content`` text out of the shuffle unless it
 is asked for.
 
@@ -31,22 +33,26 @@ CAMPAIGN_FIELDS = {
 }
 
 
-def unique_exposures(exposures: DataFrame, columns: tuple[str, ...] | list[str] = EXPOSURE_FIELDS) -> DataFrame:
+def unique_exposures(
+    exposures: DataFrame, columns: tuple[str, ...] | list[str] = EXPOSURE_FIELDS, partition_by: str = "exposure_id"
+) -> DataFrame:
     """One row per exposure_id with the requested exposure columns.
 
-    Rows are hash-partitioned by exposure_id first: that one shuffle already
-    clusters every copy together, so the distinct runs without a second
-    exchange, in as many tasks as there are shuffle partitions, and without a
-    map-side pre-aggregation that could remove only the few copies.
+    Rows are hash-partitioned by ``partition_by`` first, one of these columns:
+    that one shuffle already clusters every copy together, so the distinct
+    runs without a second exchange, in as many tasks as there are shuffle
+    partitions, and without a map-side pre-aggregation that could remove only
+    the few copies.
     """
     cols = list(dict.fromkeys(["exposure_id", *columns]))
-    return exposures.select(*cols).repartition("exposure_id").distinct()
+    return exposures.select(*cols).repartition(partition_by).distinct()
 
 
 def _chosen_exposures(exposures: DataFrame, columns: tuple[str, ...] | list[str], repeats: bool) -> DataFrame:
     if repeats:
         return exposures.select(*dict.fromkeys(["exposure_id", *columns]))
-    return unique_exposures(exposures, columns)
+    # Rows without a viewer match none; they would all lie in one partition.
+    return unique_exposures(exposures.where(F.col("viewer_id").isNotNull()), columns, "viewer_id")
 
 
 def exposures_with_year(exposures: DataFrame) -> DataFrame:

@@ -49,3 +49,16 @@ def test_kpis_single_pass_over_the_fact_rows(spark):
     plan = plan_of(kpis.campaign_kpis(raw))
     # One scan of exposures, and the quantile window reuses the histogram's campaign partitioning.
     assert plan.count("exposures.parquet") == 1
+
+
+def test_impressions_are_shuffled_once_to_drop_copies_and_find_their_viewer(spark):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        plan = plan_of(analytics.raw(spark, SF, "viewer_id", "age"))
+    finally:
+        spark.conf.set(key, before)
+    shuffles = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning(")]
+    # Exposures and viewers by viewer, then exposures and ads by ad, and ads and campaigns by campaign.
+    assert sorted(line.split("(")[1].split("#")[0] for line in shuffles) == ["ad_id"] * 2 + ["campaign_id"] * 2 + ["viewer_id"] * 2
