@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adreach.session import new_run_id, warehouse_dir
 
@@ -53,12 +54,16 @@ def replace_table(
     properties: dict[str, str] | None = None,
     cluster_by: tuple[str, ...] | list[str] = (),
     options: dict[str, str] | None = None,
+    small_partitions: bool = False,
 ) -> DataFrame:
     """Store ``df`` as ``namespace.name``, replacing any earlier version.
 
     With ``partition_by`` the rows are rebalanced on those columns before the
     write (adaptive execution splits a hot partition and merges small ones),
-    giving few, evenly sized files per directory.
+    giving few, evenly sized files per directory. With ``small_partitions``
+    the work is shared out by directories instead of bytes: creating many tiny
+    files takes far longer than their rows suggest, and adaptive execution
+    would leave all of them to one task. Each directory gets one file.
 
     With ``cluster_by`` the rows are range-partitioned and sorted by those
     columns instead: no directory per value, and Parquet min/max statistics
@@ -75,23 +80,33 @@ def replace_table(
     version = new_run_id()
     physical = f"{name}__{version}"
     location = os.path.join(warehouse_dir(spark), store_ns + ".files", name, version)
-    if partition_by:
+    if partition_by and small_partitions:
+        # By a hash, as rows that lie partitioned by these columns already would stay in the few tasks they are in.
+        out = df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), F.xxhash64(*partition_by))
+    elif partition_by:
         out = df.hint("rebalance", *partition_by)
     elif cluster_by:
         out = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
     else:
         out = df
-    writer = out.write.format(fmt).mode("errorifexists").options(**(options or {})).option("path", location)
+    table = qualified(store_ns, physical)
+    writer = out.write.format(fmt).options(**(options or {}))
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(qualified(store_ns, physical))
+        # saveAsTable would list every new folder once more; a table that exists before its files only notes their names.
+        listed = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in df.schema.fields)
+        keys = ", ".join(quote(c) for c in partition_by)
+        spark.sql(f"CREATE TABLE {table} ({listed}) USING {fmt} PARTITIONED BY ({keys}) LOCATION {sql_string(location)}")
+        writer.mode("append").partitionBy(*partition_by).save(location)
+        spark.catalog.recoverPartitions(table)
+    else:
+        writer.mode("errorifexists").option("path", location).saveAsTable(table)
     columns = ", ".join(quote(c) for c in df.columns)
     props = {LOCATION_PROPERTY: location, **(properties or {})}
     listed = ", ".join(f"{sql_string(k)} = {sql_string(v)}" for k, v in props.items())
     spark.sql(
         f"CREATE OR REPLACE VIEW {qualified(namespace, name)} "
         f"TBLPROPERTIES ({listed}) "
-        f"AS SELECT {columns} FROM {qualified(store_ns, physical)}"
+        f"AS SELECT {columns} FROM {table}"
     )
     return spark.table(qualified(namespace, name))
 

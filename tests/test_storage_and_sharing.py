@@ -52,6 +52,17 @@ def test_rewrite_kpis_twice_is_stable(built):
     assert first == second
 
 
+def test_tiny_partitions_are_written_by_many_tasks(spark):
+    rows = spark.range(60).select(F.concat(F.lit("it's 0"), "id").alias("name"), F.col("id").alias("n"))
+    rows = rows.unionByName(spark.createDataFrame([(None, -1)], "name string, n long"))
+    stored = catalog.replace_table(rows, "tiny", "names", partition_by=("name",), small_partitions=True)
+    assert sorted(stored.collect(), key=lambda r: r["n"]) == sorted(rows.collect(), key=lambda r: r["n"])
+    assert stored.where("name = \"it's 07\"").first()["n"] == 7
+    files = [os.path.basename(f) for f in stored.inputFiles()]
+    assert len(files) == 61
+    assert len({f.split("-")[1] for f in files}) > 4  # the number of the task that wrote the file
+
+
 def test_slices_prune_partitions(built):
     spark = built
     df = publish.open_dataset(spark, SF, "kpi_open", "campaign_raw_camp032_2024")
