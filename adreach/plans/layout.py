@@ -11,6 +11,7 @@ from adreach.operators import layout
 from adreach.plans import analytics
 from adreach.schemas import CAMPAIGN_RAW_COLUMNS
 from adreach.sources import catalog
+from adreach.sources.files import stored_step
 
 NAMESPACE = "ad_two_way"
 STORED = "campaign_raw_along_curve"
@@ -64,5 +65,7 @@ def two_way_report(spark: SparkSession, namespace: str = NAMESPACE) -> DataFrame
 
 
 def campaign_raw_two_way_layout(spark: SparkSession, source_dir: str) -> DataFrame:
-    store_two_way(analytics.raw(spark, source_dir, *CAMPAIGN_RAW_COLUMNS).select(*CAMPAIGN_RAW_COLUMNS))
+    raw = analytics.raw(spark, source_dir, *CAMPAIGN_RAW_COLUMNS).select(*CAMPAIGN_RAW_COLUMNS)
+    # Counted, divided along both columns, sampled and sorted: five passes, which would each join the tables again.
+    store_two_way(stored_step(raw, "campaign_raw_two_way"))
     return two_way_report(spark)
