@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adreach.sources.files import stored_step
+
 
 def valid_plans(media_plans: DataFrame) -> DataFrame:
     """Each campaign's plan in force, the one agreed last: (campaign_id, currency, impression_goal)."""
@@ -76,10 +78,15 @@ def campaign_cost_report(raw: DataFrame, campaigns: DataFrame, media_plans: Data
 
 
 def mark_invalid_traffic(raw: DataFrame, daily_limit: int = 50) -> DataFrame:
-    """Add ``is_invalid`` to the impressions of viewers who saw over ``daily_limit`` on one day, campaigns taken together."""
+    """Add ``is_invalid`` to the impressions of viewers who saw over ``daily_limit`` on one day, campaigns taken together.
+
+    These viewers are stored first. They are few, and once that is known the
+    impressions need no shuffle to be compared with them.
+    """
     dated = raw.where("exposure_timestamp is not null")
     daily = dated.groupBy("viewer_id", F.to_date("exposure_timestamp").alias("day")).agg(F.count("*").alias("n"))
-    invalid = daily.where(F.col("n") > daily_limit).select("viewer_id").distinct().withColumn("_found", F.lit(True))
+    invalid = daily.where(F.col("n") > daily_limit).select("viewer_id").distinct()
+    invalid = stored_step(invalid, "invalid_viewers").withColumn("_found", F.lit(True))
     marked = raw.join(invalid, "viewer_id", "left")
     return marked.select(*raw.columns, F.col("_found").isNotNull().alias("is_invalid"))
 

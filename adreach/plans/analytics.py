@@ -162,7 +162,7 @@ def invalid_traffic_filter(spark, source_dir, daily_limit: int = 50, namespace:
     """Store the impressions once, marked, with a view of the valid and one of the invalid ones; report per campaign."""
     t = ad_tables(spark, source_dir)
     marked = delivery.mark_invalid_traffic(enrich.campaign_raw(t.exposures, t.viewers, t.ads, t.campaigns), daily_limit)
-    stored = catalog.replace_table(marked, namespace, "impressions_checked", partition_by=("is_invalid",))
+    stored = catalog.replace_table(marked, namespace, "impressions_checked", partition_by=("is_invalid",), rebalance=False)
     columns = list(CAMPAIGN_RAW_COLUMNS)
     catalog.replace_view(spark, namespace, "impressions_valid", "impressions_checked", columns, "NOT is_invalid")
     catalog.replace_view(spark, namespace, "impressions_invalid", "impressions_checked", columns, "is_invalid")

@@ -55,6 +55,7 @@ def replace_table(
     cluster_by: tuple[str, ...] | list[str] = (),
     options: dict[str, str] | None = None,
     small_partitions: bool = False,
+    rebalance: bool = True,
 ) -> DataFrame:
     """Store ``df`` as ``namespace.name``, replacing any earlier version.
 
@@ -63,7 +64,9 @@ def replace_table(
     giving few, evenly sized files per directory. With ``small_partitions``
     the work is shared out by directories instead of bytes: creating many tiny
     files takes far longer than their rows suggest, and adaptive execution
-    would leave all of them to one task. Each directory gets one file.
+    would leave all of them to one task. Each directory gets one file. Without
+    ``rebalance`` every task writes its rows where they belong, which saves a
+    shuffle of all rows and suits columns with a handful of values.
 
     With ``cluster_by`` the rows are range-partitioned and sorted by those
     columns instead: no directory per value, and Parquet min/max statistics
@@ -83,7 +86,7 @@ def replace_table(
     if partition_by and small_partitions:
         # By a hash, as rows that lie partitioned by these columns already would stay in the few tasks they are in.
         out = df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), F.xxhash64(*partition_by))
-    elif partition_by:
+    elif partition_by and rebalance:
         out = df.hint("rebalance", *partition_by)
     elif cluster_by:
         out = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)

@@ -63,6 +63,13 @@ def test_tiny_partitions_are_written_by_many_tasks(spark):
     assert len({f.split("-")[1] for f in files}) > 4  # the number of the task that wrote the file
 
 
+def test_a_few_partitions_are_written_where_their_rows_are(spark):
+    rows = spark.range(0, 100, 1, 3).select("id", (F.col("id") % 2 == 0).alias("even"))
+    stored = catalog.replace_table(rows, "tiny", "numbers", partition_by=("even",), rebalance=False)
+    assert sorted(stored.collect()) == sorted(rows.collect())
+    assert len({os.path.basename(f).split("-")[1] for f in stored.inputFiles()}) == 3
+
+
 def test_slices_prune_partitions(built):
     spark = built
     df = publish.open_dataset(spark, SF, "kpi_open", "campaign_raw_camp032_2024")
