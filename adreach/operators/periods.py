@@ -32,7 +32,9 @@ def _by_period(daily: DataFrame, periods: Iterable[Period], merged: dict[str, Co
     """Merge daily summaries to one row per campaign and period.
 
     The first and last days of all periods cut time into spans. Days are merged
-    to spans first, so a day in many periods is read and merged once.
+    to spans first, so a day in many periods is read and merged once. Each
+    campaign's days are brought together before that: half-merged sketches
+    take many times the room of the stored ones, and none of them is shuffled.
     """
     periods, day = sorted(set(periods)), dt.timedelta(days=1)
     cuts = sorted({d for first, last in periods for d in (first, last + day)})
@@ -40,9 +42,10 @@ def _by_period(daily: DataFrame, periods: Iterable[Period], merged: dict[str, Co
     spark = daily.sparkSession
     days = [(begin + day * i, n) for n, (begin, end) in enumerate(spans) for i in range((end - begin).days)]
     covers = [(n, *p) for n, (begin, _) in enumerate(spans) for p in periods if p[0] <= begin <= p[1]]
-    known = daily.join(spark.createDataFrame(days, "day date, span int"), "day")
+    calendar, periods_of = spark.createDataFrame(days, "day date, span int"), spark.createDataFrame(covers, "span int, first_day date, last_day date")
+    known = daily.repartition("campaign_id").join(F.broadcast(calendar), "day")
     by_span = known.groupBy("campaign_id", "span").agg(*[c.alias(n) for n, c in merged.items()])
-    whole = by_span.join(spark.createDataFrame(covers, "span int, first_day date, last_day date"), "span")
+    whole = by_span.join(F.broadcast(periods_of), "span")
     return whole.groupBy("first_day", "last_day", "campaign_id").agg(*[c.alias(n) for n, c in merged.items()])
 
 
@@ -63,7 +66,9 @@ def period_reach(daily: DataFrame, periods: Iterable[Period], compared: str) ->
     merged = {"impressions": F.sum("impressions"), "viewers": F.theta_union_agg("viewers", VIEWER_PRECISION)}
     found = _by_period(daily, periods, merged)
     other = _by_period(daily.where(F.col("campaign_id") == compared), periods, merged)
-    both = found.join(other.select("first_day", "last_day", F.col("viewers").alias("other")), ["first_day", "last_day"], "left")
+    # One row for each period.
+    other = F.broadcast(other.select("first_day", "last_day", F.col("viewers").alias("other")))
+    both = found.join(other, ["first_day", "last_day"], "left")
     viewers = F.theta_sketch_estimate("viewers")
     shared = F.when(F.col("campaign_id") == compared, viewers).when(F.col("other").isNull(), F.lit(0))
     return both.select(

@@ -84,3 +84,10 @@ def test_impressions_are_not_shuffled_to_find_their_ad(spark, monkeypatch):
         assert "ad_id" in shuffle_keys(many) and spark_rows(many) == spark_rows(raw)
     finally:
         spark.conf.set(key, before)
+
+
+def test_sketches_of_days_are_shuffled_once(spark):
+    rows = [("A", 1, dt.datetime(2024, 1, 1)), ("B", 1, dt.datetime(2024, 1, 2))]
+    daily = periods.daily_viewers(spark.createDataFrame(rows, "campaign_id string, viewer_id long, exposure_timestamp timestamp_ntz"))
+    found = periods.period_reach(daily.localCheckpoint(), [(dt.date(2024, 1, 1), dt.date(2024, 1, 31))], "A")
+    assert set(shuffle_keys(found)) == {"campaign_id"}
