@@ -91,3 +91,15 @@ def test_sketches_of_days_are_shuffled_once(spark):
     daily = periods.daily_viewers(spark.createDataFrame(rows, "campaign_id string, viewer_id long, exposure_timestamp timestamp_ntz"))
     found = periods.period_reach(daily.localCheckpoint(), [(dt.date(2024, 1, 1), dt.date(2024, 1, 31))], "A")
     assert set(shuffle_keys(found)) == {"campaign_id"}
+
+
+def test_pairs_of_advertisers_are_counted_in_as_many_tasks_as_they_need(spark, monkeypatch):
+    rows = [(f"A{i}", v) for v in range(20) for i in range(v % 5 + 1)] + [("A0", 1)]
+    raw = spark.createDataFrame(rows, "advertiser string, viewer_id long")
+    monkeypatch.setattr(kpis, "PAIRS_PER_TASK", 8)
+    found = kpis.advertiser_audience_overlap(raw)
+    # 4 viewers each have 1, 3, 6 and 10 pairs.
+    assert "hashpartitioning(viewer_id" in plan_of(found) and ", 10)" in plan_of(found)
+    assert {(r.advertiser_a, r.advertiser_b): (r.shared_viewers, r.viewers_a, r.viewers_b) for r in found.collect()} == {
+        (f"A{i}", f"A{j}"): (20 - 4 * j, 20 - 4 * i, 20 - 4 * j) for j in range(5) for i in range(j)
+    }
