@@ -314,39 +314,28 @@ def campaign_kpis_by_version(raw: DataFrame, version: F.Column, versions: int) -
     """campaign_kpis of several cumulative versions in one pass over ``raw``.
 
     ``version`` gives, per row, the first version that contains it (rows of
-    version v are in every later version too; null means in none). Rows are
-    counted per (campaign, viewer, age, first version) first, so every later
-    step works on that aggregate, expanded to the versions it belongs to --
-    at most ``versions`` copies of a small table instead of one scan of the
-    fact table per version.
+    version v are in every later version too; null means in none). Versions
+    are numbered from 1. Rows are counted per (campaign, viewer, age) first,
+    with a column for each version, and become one row for each version only
+    in the (campaign, age) histogram, which is small.
     """
+    numbers, exposure = range(1, versions + 1), F.col("exposure_id")
     per_viewer = (
         raw.withColumn("_v", version)
-        .where(F.col("_v").isNotNull() & (F.col("_v") <= versions))
-        .groupBy("campaign_id", "viewer_id", "age", "_v")
-        .agg(F.count("exposure_id").alias("n"), F.max("budget").alias("budget"))
-    )
-    first_seen = per_viewer.groupBy("campaign_id", "viewer_id", "age").agg(F.min("_v").alias("_first"))
-    exposures = per_viewer.select(
-        "campaign_id",
-        F.explode(F.sequence(F.col("_v"), F.lit(versions))).alias("snapshot_version"),
-        "age",
-        F.col("n").alias("exposures"),
-        F.lit(0).cast("long").alias("viewers"),
-        "budget",
-    )
-    viewers = first_seen.select(
-        "campaign_id",
-        F.explode(F.sequence(F.col("_first"), F.lit(versions))).alias("snapshot_version"),
-        "age",
-        F.lit(0).cast("long").alias("exposures"),
-        F.lit(1).cast("long").alias("viewers"),
-        F.lit(None).cast("long").alias("budget"),
-    )
-    # A union and one aggregation, so the null-age bucket groups like any other age.
-    hist = exposures.unionByName(viewers).groupBy("campaign_id", "snapshot_version", "age").agg(
-        F.sum("exposures").alias("exposures"), F.sum("viewers").alias("viewers"), F.max("budget").alias("budget")
+        .where(F.col("_v") <= versions)
+        .groupBy("campaign_id", "viewer_id", "age")
+        .agg(F.min("_v").alias("_first"), F.max("budget").alias("budget"), *[F.count(F.when(F.col("_v") <= n, exposure)).alias(f"n{n}") for n in numbers])
     )
+
+    def state(n: int) -> Column:
+        known = F.col("_first") <= n
+        budget = F.max(F.when(known, F.col("budget")))
+        return F.struct(
+            F.lit(n).alias("snapshot_version"), F.sum(f"n{n}").alias("exposures"), F.count_if(known).alias("viewers"), budget.alias("budget")
+        )
+
+    states = per_viewer.groupBy("campaign_id", "age").agg(F.array(*[state(n) for n in numbers]).alias("states"))
+    hist = states.select("campaign_id", "age", F.inline("states")).where("viewers > 0")
     ranked = with_running_counts(hist, ["campaign_id", "snapshot_version"], "age", "exposures")
     aged = F.when(F.col("age").isNotNull(), F.col("exposures"))
     out = ranked.groupBy("campaign_id", "snapshot_version").agg(

@@ -93,6 +93,12 @@ def test_sketches_of_days_are_shuffled_once(spark):
     assert set(shuffle_keys(found)) == {"campaign_id"}
 
 
+def test_versions_are_counted_without_a_row_for_each_of_them(spark):
+    raw = analytics.raw(spark, SF, "viewer_id", "age", "budget", "exposure_timestamp")
+    plan = plan_of(kpis.campaign_kpis_by_version(raw, monthly_version(F.col("exposure_timestamp")), 8))
+    assert "Union (" not in plan and plan.count("exposures.parquet") == 1
+
+
 def test_pairs_of_advertisers_are_counted_in_as_many_tasks_as_they_need(spark, monkeypatch):
     rows = [(f"A{i}", v) for v in range(20) for i in range(v % 5 + 1)] + [("A0", 1)]
     raw = spark.createDataFrame(rows, "advertiser string, viewer_id long")
