@@ -19,6 +19,8 @@ otherwise runs a sort-merge join, splitting a hot key's partition.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,19 @@ CAMPAIGN_FIELDS = {
 
 # Ads, and campaigns, that are sent to every machine to join impressions: about 100 bytes of memory each.
 BROADCAST_ROWS = 3_000_000
+# Impressions in one task: their copies are dropped, and they are sorted to find their viewers, without spilling.
+TASK_ROWS = 250_000
+
+
+def dealt_out(rows: DataFrame, *columns: str) -> DataFrame:
+    """Rows hash-partitioned by some columns, in tasks of about :data:`TASK_ROWS` rows.
+
+    Adaptive execution would join partitions up to a size on disk, which says
+    little about the memory that narrow, well compressed rows take. Few rows
+    are left to it, as it shares them out over all cores.
+    """
+    tasks = math.ceil(rows.count() / TASK_ROWS)
+    return rows.repartition(tasks, *columns) if tasks > rows.sparkSession.sparkContext.defaultParallelism else rows.repartition(*columns)
 
 
 def unique_exposures(
@@ -45,12 +60,11 @@ def unique_exposures(
 
     Rows are hash-partitioned by ``partition_by`` first, one of these columns:
     that one shuffle already clusters every copy together, so the distinct
-    runs without a second exchange, in as many tasks as there are shuffle
-    partitions, and without a map-side pre-aggregation that could remove only
-    the few copies.
+    runs without a second exchange, in tasks of limited size, and without a
+    map-side pre-aggregation that could remove only the few copies.
     """
     cols = list(dict.fromkeys(["exposure_id", *columns]))
-    return exposures.select(*cols).repartition(partition_by).distinct()
+    return dealt_out(exposures.select(*cols), partition_by).distinct()
 
 
 def _chosen_exposures(exposures: DataFrame, columns: tuple[str, ...] | list[str], repeats: bool) -> DataFrame:

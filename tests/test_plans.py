@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from adreach.operators import enrich, kpis, periods
 from adreach.plans import analytics, reports
 from adreach.plans.history import monthly_version
+from adreach.sources.files import ad_tables
 
 from helpers import data_dir, spark_rows
 
@@ -109,3 +110,13 @@ def test_pairs_of_advertisers_are_counted_in_as_many_tasks_as_they_need(spark, m
     assert {(r.advertiser_a, r.advertiser_b): (r.shared_viewers, r.viewers_a, r.viewers_b) for r in found.collect()} == {
         (f"A{i}", f"A{j}"): (20 - 4 * j, 20 - 4 * i, 20 - 4 * j) for j in range(5) for i in range(j)
     }
+
+
+def test_impressions_are_matched_in_tasks_of_limited_size(spark, monkeypatch):
+    t = ad_tables(spark, SF)
+    whole = spark_rows(enrich.campaign_raw(t.exposures, t.viewers, t.ads, t.campaigns))
+    monkeypatch.setattr(enrich, "TASK_ROWS", 100)
+    for column in ("exposure_id", "viewer_id"):
+        tasks = enrich.unique_exposures(t.exposures.where("viewer_id is not null"), partition_by=column).groupBy(F.spark_partition_id()).count()
+        assert tasks.count() > 20
+    assert spark_rows(enrich.campaign_raw(t.exposures, t.viewers, t.ads, t.campaigns)) == whole
